@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import log_stamp
 
 
-def write_insert_errors(errors: DataFrame, log_root: str) -> None:
+def write_insert_errors(errors: DataFrame, log_root: str, mode: str = "append") -> None:
     """Write the insert error records below ``<log_root>/failed_rows``."""
     (
         errors.select("file", "upload_id", "index", "errors")
-        .write.mode("append")
+        .write.mode(mode)
         .partitionBy("file", "upload_id")
         .json(f"{log_root.rstrip('/')}/failed_rows")
     )
@@ -34,7 +34,7 @@ def reject_log_name(file_name, received_at) -> F.Column:
     return F.concat(file_name, F.lit("-dataframe_log-"), log_stamp(received_at), F.lit(".txt"))
 
 
-def write_reject_lines(rejects: DataFrame, log_root: str) -> None:
+def write_reject_lines(rejects: DataFrame, log_root: str, mode: str = "append") -> None:
     """Write each upload's incomplete-row lines, in ordinal order."""
     named = rejects.select(
         reject_log_name(F.col("file_name"), F.col("received_at")).alias("log"),
@@ -47,7 +47,7 @@ def write_reject_lines(rejects: DataFrame, log_root: str) -> None:
     )
     (
         ordered.select("log", "upload_id", "line")
-        .write.mode("append")
+        .write.mode(mode)
         .partitionBy("log", "upload_id")
         .text(f"{log_root.rstrip('/')}/failed_rows")
     )
