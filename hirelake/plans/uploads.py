@@ -27,6 +27,7 @@ from hirelake.functions.names import extension, route_status, stem
 from hirelake.functions.records import json_object, reject_line
 from hirelake.functions.values import normalize_missing as missing_to_null
 from hirelake.functions.values import upload_integer
+from hirelake.operators.computed import with_column_once
 from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE, with_ordinal
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES, columns
 from hirelake.schemas import integer_columns as int_cols
@@ -95,22 +96,19 @@ def parse_records(
     """The records of every routable upload, fields as text.
 
     Columns: upload_id, line_no, table_name, file_name, received_at (when
-    given), ordinal, n_fields, fields. Lines of refused files are dropped
-    before the per-file numbering.
+    given), ordinal, fields, n_fields. Lines of refused files are dropped
+    before the per-file numbering. The fields are split after the numbering
+    shuffle, so the shuffle carries the raw text and the split runs once per
+    record in the shuffled (parallel) stage; ``n_fields`` is taken from the
+    split fields in a later step so the split is never evaluated twice.
     """
     routed = route_files(files).filter(F.col("status") == "ok").drop("status")
     if "received_at" in files.columns:
         routed = routed.join(files.select("upload_id", "received_at"), "upload_id")
     kept = kept_lines(lines).join(routed, "upload_id")
-    fields = split_fields(F.col("text"))
-    parsed = kept.select(
-        "upload_id",
-        "line_no",
-        *[c for c in routed.columns if c != "upload_id"],
-        F.size(fields).alias("n_fields"),
-        fields.alias("fields"),
-    )
-    return with_ordinal(parsed, block_size=block_size)
+    numbered = with_ordinal(kept, block_size=block_size)
+    split = with_column_once(numbered, "fields", split_fields(F.col("text"))).drop("text")
+    return split.withColumn("n_fields", F.size("fields"))
 
 
 def normalize_missing(records: DataFrame) -> DataFrame:
@@ -121,7 +119,7 @@ def normalize_missing(records: DataFrame) -> DataFrame:
     values = F.transform(
         F.sequence(F.lit(0), width - 1), lambda i: F.when(i < n, missing_to_null(F.get(fields, i)))
     )
-    return records.withColumn("values", values)
+    return with_column_once(records, "values", values)
 
 
 def classify(records: DataFrame) -> DataFrame:

@@ -14,23 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (
+    session = (
         SparkSession.builder.master("local[8]")
         .appName("hirelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
@@ -49,11 +46,6 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
-
-
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
