@@ -26,6 +26,11 @@ STORED_TABLES: dict[str, T.StructType] = {
 }
 TABLE_NAMES: tuple[str, ...] = tuple(STORED_TABLES)
 
+# Column each stored table is sorted by inside every file it is written to,
+# so Parquet row-group statistics let filters on it skip data (the reports
+# filter hires by a prefix of the hire time).
+SORT_WITHIN_FILES: dict[str, str] = {"hired_employees": "hire_datetime"}
+
 # Raw inputs of the load jobs.
 UPLOAD_FILES = T.StructType(
     [

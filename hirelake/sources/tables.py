@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hirelake.schemas import STORED_TABLES
+from hirelake.schemas import SORT_WITHIN_FILES, STORED_TABLES
 
 
 def qualified(table: str, database: str | None = None) -> str:
@@ -95,16 +95,22 @@ def replace_table(
     rows: DataFrame,
     root: str,
     database: str | None = None,
-) -> int:
+    count: bool = True,
+) -> int | None:
     """Replace all rows of a table with ``rows``, creating it when missing.
 
     The rows are written to a new folder; only after that commits does the
     table switch to it. When the new columns or types differ from the old,
     the (external) table is dropped and created again over the new folder.
-    Returns the number of rows now stored.
+    Rows are sorted within each written file by the table's sort column, if
+    it has one (a local sort: no shuffle). Returns the number of rows now
+    stored, or None with ``count=False`` (which saves a pass over them).
     """
     name = qualified(table, database)
     location = _version_dir(root, table)
+    sort_col = SORT_WITHIN_FILES.get(table)
+    if sort_col in rows.columns:
+        rows = rows.sortWithinPartitions(sort_col)
     rows.write.mode("errorifexists").parquet(location)
     written = spark.read.parquet(location)
     if spark.catalog.tableExists(name):
@@ -116,7 +122,7 @@ def replace_table(
     else:
         _create_at(spark, name, written.schema, location)
     spark.catalog.refreshTable(name)
-    return spark.table(name).count()
+    return spark.table(name).count() if count else None
 
 
 def copy_tables(
@@ -129,4 +135,5 @@ def copy_tables(
     """Copy stored tables into ``database``, each as its own external table."""
     create_database(spark, database, f"{root.rstrip('/')}/{database}.db")
     for table in tables:
-        replace_table(spark, table, read_table(spark, table, source_database), root, database)
+        rows = read_table(spark, table, source_database)
+        replace_table(spark, table, rows, root, database, count=False)
