@@ -43,15 +43,25 @@ def month_counts_by_id(hires: DataFrame, keys: Sequence[str | Column] = ()) -> D
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def joined_month_counts(
+    hires: DataFrame, jobs: DataFrame, departments: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per-id month counts joined to the dimensions: (keys..., job, department, month, n).
+
+    One row per matching (job row, department row) pair of each id-level
+    count; summing ``n`` over any grouping of names counts joined hires.
+    """
+    pre = month_counts_by_id(hires, keys)
+    return join_departments(join_jobs(pre, jobs), departments)
+
+
 def count_by_month(
     hires: DataFrame, jobs: DataFrame, departments: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Joined hires per (keys..., job, department, month)."""
-    pre = month_counts_by_id(hires, keys)
-    joined = join_departments(join_jobs(pre, jobs), departments)
-    return joined.groupBy(*keys, "job", "department", "month").agg(
-        F.sum("n").alias("hire_count")
-    )
+    return joined_month_counts(hires, jobs, departments, keys).groupBy(
+        *keys, "job", "department", "month"
+    ).agg(F.sum("n").alias("hire_count"))
 
 
 def quarter_value(month: Column, value: Column, months: Sequence[str]) -> Column:
@@ -74,17 +84,22 @@ def conditional_value(month_counts: DataFrame, mode: str = "first_month") -> Dat
 
 
 def pivot_quarters(
-    month_counts: DataFrame, mode: str = "first_month", keys: Sequence[str] = ()
+    month_counts: DataFrame,
+    mode: str = "first_month",
+    keys: Sequence[str] = (),
+    count_col: str = "hire_count",
 ) -> DataFrame:
     """Per (keys..., department, job): Q1..Q4 as zero-filled sums of the counts.
 
     Written as conditional sums rather than ``pivot()``, which would leave
-    nulls for empty cells and needs the distinct pivot values first.
+    nulls for empty cells and needs the distinct pivot values first. The
+    input may hold several rows per month (such as per-id counts): the sums
+    are the same.
     """
     months = QUARTER_MODES[mode]
     return month_counts.groupBy(*keys, "department", "job").agg(
         *[
-            F.sum(quarter_value(F.col("month"), F.col("hire_count"), ms)).alias(q)
+            F.sum(quarter_value(F.col("month"), F.col(count_col), ms)).alias(q)
             for q, ms in zip(QUARTERS, months)
         ]
     )

@@ -23,7 +23,12 @@ def with_ordinal(
     name: str = "ordinal",
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """Add ``name``: the record's 0-based rank by ``order_col`` within its file."""
+    """Add ``name``: the record's 0-based rank by ``order_col`` within its file.
+
+    The block sizes are a grouped count, which Spark aggregates map-side:
+    they cost a second read of the two key columns and a shuffle of one row
+    per (task, block), while the records themselves are shuffled once.
+    """
     blocked = records.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
     sizes = blocked.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_size"))
     earlier = (

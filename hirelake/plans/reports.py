@@ -22,6 +22,7 @@ from hirelake.operators.aggregates import (
     QUARTERS,
     count_by_department,
     count_by_month,
+    joined_month_counts,
     mean_department_hires,
     pivot_quarters,
 )
@@ -59,16 +60,18 @@ def hires_by_quarter(
     Names group exactly as stored, so ids sharing a name merge and a null
     name is its own group; strings sort by code point with nulls first.
     """
-    counts = month_counts(hires, jobs, departments, year)
-    return pivot_quarters(counts, quarters).select(*REPORT_COLUMNS).orderBy("department", "job")
+    counts = joined_month_counts(hires_in_year(hires, year), jobs, departments)
+    report = pivot_quarters(counts, quarters, count_col="n")
+    return report.select(*REPORT_COLUMNS).orderBy("department", "job")
 
 
 def hires_by_quarter_all_years(
     hires: DataFrame, jobs: DataFrame, departments: DataFrame, quarters: str = "first_month"
 ) -> DataFrame:
     """The quarter report for every four-digit year present, with ``year``."""
-    counts = count_by_month(hires_with_year(hires), jobs, departments, keys=["year"])
-    return pivot_quarters(counts, quarters, keys=["year"]).select("year", *REPORT_COLUMNS)
+    counts = joined_month_counts(hires_with_year(hires), jobs, departments, keys=["year"])
+    report = pivot_quarters(counts, quarters, keys=["year"], count_col="n")
+    return report.select("year", *REPORT_COLUMNS)
 
 
 def department_counts(hires: DataFrame, departments: DataFrame, year: int) -> DataFrame:

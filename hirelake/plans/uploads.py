@@ -66,8 +66,8 @@ def split_file_name(files: DataFrame) -> DataFrame:
     return files.select("upload_id", "file_name", stem(n).alias("stem"), extension(n).alias("extension"))
 
 
-def route_files(files: DataFrame) -> DataFrame:
-    """(upload_id, file_name, table_name, status) per uploaded file."""
+def route_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(upload_id, file_name, table_name, status, *keep) per uploaded file."""
     n = F.col("file_name")
     status = route_status(n)
     return files.select(
@@ -75,6 +75,7 @@ def route_files(files: DataFrame) -> DataFrame:
         "file_name",
         F.when(status == "ok", stem(n)).alias("table_name"),
         status.alias("status"),
+        *[c for c in keep if c in files.columns],
     )
 
 
@@ -102,9 +103,7 @@ def parse_records(
     record in the shuffled (parallel) stage; ``n_fields`` is taken from the
     split fields in a later step so the split is never evaluated twice.
     """
-    routed = route_files(files).filter(F.col("status") == "ok").drop("status")
-    if "received_at" in files.columns:
-        routed = routed.join(files.select("upload_id", "received_at"), "upload_id")
+    routed = route_files(files, keep=("received_at",)).filter(F.col("status") == "ok").drop("status")
     kept = kept_lines(lines).join(routed, "upload_id")
     numbered = with_ordinal(kept, block_size=block_size)
     split = with_column_once(numbered, "fields", split_fields(F.col("text"))).drop("text")
@@ -207,10 +206,7 @@ def upload_status(
         F.count(F.when(F.col("class") == "invalid", 1)).alias("rows_invalid"),
         F.count(F.when(F.col("class") == "valid", 1)).alias("_valid"),
     )
-    routed = route_files(files)
-    if "received_at" in files.columns:
-        routed = routed.join(files.select("upload_id", "received_at"), "upload_id")
-    joined = routed.join(counts, "upload_id", "left")
+    joined = route_files(files, keep=("received_at",)).join(counts, "upload_id", "left")
     ok = F.col("status") == "ok"
 
     def count_of(c: str) -> Column:

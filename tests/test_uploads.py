@@ -75,7 +75,7 @@ def test_logs_and_summary(spark):
     rejects = uploads.reject_lines(checked).collect()
     assert len(rejects) == 1 and rejects[0].line.startswith("Row 1: ")
     assert json.loads(rejects[0].line[len("Row 1: "):]) == {"id": "2", "department": None}
-    errors = {r.index: [(e.reason, e.location) for e in r.errors] for r in uploads.insert_errors(checked).collect()}
+    errors = {r["index"]: [(e.reason, e.location) for e in r.errors] for r in uploads.insert_errors(checked).collect()}
     assert errors == {2: [("invalid_integer", "id")], 3: [("too_many_fields", None)]}
     summary = {tuple(r) for r in uploads.reject_summary(checked).collect()}
     assert summary == {
