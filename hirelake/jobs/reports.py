@@ -132,14 +132,15 @@ def json_records(
 ) -> DataFrame:
     """The quarter report as one JSON record per row, in report order.
 
-    With ``path``, the records are also written there as JSON lines.
+    With ``path`` (a folder that must not exist yet), the records are also
+    written there as JSON lines, in report order.
     """
     h, j, d = _tables(spark, tables_dir)
     report = reports.hires_by_quarter(h, j, d, year)
     placed = with_position(report, "department", "job")
     out = placed.select("pos", json_record(*reports.REPORT_COLUMNS).alias("record"))
     if path:
-        out.select("record").write.mode("overwrite").text(path)
+        out.orderBy("pos").select("record").write.mode("errorifexists").text(path)
     return out
 
 
@@ -152,7 +153,7 @@ def department_hires_json(
     placed = with_position(report, F.desc("hire_count"), "id", "department")
     out = placed.select("pos", json_record("id", "department", "hire_count").alias("record"))
     if path:
-        out.select("record").write.mode("overwrite").text(path)
+        out.orderBy("pos").select("record").write.mode("errorifexists").text(path)
     return out
 
 

@@ -97,8 +97,8 @@ def avro_export(
     register_tables(spark, tables_dir, TABLE_NAMES)
     root = fresh_folder(spark, "avro-export")
     path = f"{root}/{snapshots.snapshot_path(day, table)}"
-    snapshots.write_avro(read_table(spark, table), path)
-    return snapshots.read_avro(spark, path)
+    snapshots.write_snapshot(read_table(spark, table), path)
+    return snapshots.read_snapshot(spark, path)
 
 
 def backup_restore_roundtrip(

@@ -1,16 +1,21 @@
 """Avro snapshots of the stored tables: back up under a date, restore from it.
 
-A snapshot of table ``t`` for day ``D`` is the folder
-``<root>/<yyyyMMdd>/<t>.avro`` of Avro part files, written whole from the
-table as it is when the job runs (the date only names the folder). Avro
-files carry their own schema, so a restore takes column names and types
-from the files. A restore replaces a table through the staged replace of
+The snapshot of table ``t`` for day ``D`` lives in the folder
+``<root>/<yyyyMMdd>/<t>.avro``, written whole from the table as it is when
+the job runs (the date only names the folder). Every backup run adds its
+own ``run=<id>`` folder of Avro part files there, with ids ordered by time,
+and a restore reads the newest run: rerunning a day replaces that day's
+snapshot without deleting the earlier one. Avro files carry their own
+schema, so a restore takes column names and types from the files, and it
+replaces a table through the staged replace of
 ``hirelake.sources.tables``, so a failed restore keeps the old rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +24,23 @@ from hirelake.functions.dates import backup_folder_name
 from hirelake.schemas import AVRO_FORMAT, TABLE_NAMES
 from hirelake.sources.tables import read_table, replace_table
 
+_RUN = re.compile(r"/run=([^/]+)/")
+
 
 def snapshot_path(day: dt.date, table: str) -> str:
     """'<yyyyMMdd>/<table>.avro', relative to the backup root."""
     return f"{backup_folder_name(day)}/{table}.avro"
 
 
+def new_run_id(now: dt.datetime | None = None) -> str:
+    """A backup run id that sorts by time: UTC stamp plus a random suffix."""
+    now = now or dt.datetime.now(dt.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def write_avro(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Avro at ``path``, replacing what is there."""
-    df.write.format(AVRO_FORMAT).mode("overwrite").save(path)
+    """Write ``df`` as Avro into the new folder ``path``."""
+    df.write.format(AVRO_FORMAT).mode("errorifexists").save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
@@ -35,25 +48,44 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
+def write_snapshot(df: DataFrame, snapshot_dir: str, run_id: str | None = None) -> str:
+    """Add a run of ``df`` to a snapshot folder; returns the run's folder."""
+    run_dir = f"{snapshot_dir.rstrip('/')}/run={run_id or new_run_id()}"
+    write_avro(df, run_dir)
+    return run_dir
+
+
+def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The newest run of a snapshot folder (or the folder itself, if it has no runs).
+
+    Runs are found from the file listing Spark makes for the folder, not by
+    reading the files.
+    """
+    base = snapshot_dir.rstrip("/")
+    runs = {m.group(1) for f in read_avro(spark, base).inputFiles() if (m := _RUN.search(f))}
+    return read_avro(spark, f"{base}/run={max(runs)}" if runs else base)
+
+
 def backup_tables(
     spark: SparkSession,
     day: dt.date,
     backup_root: str,
     database: str | None = None,
     tables: Iterable[str] = TABLE_NAMES,
+    run_id: str | None = None,
 ) -> list[tuple[str, str, int | None]]:
     """Snapshot each table; tables succeed or fail on their own.
 
     Returns (table_name, relative path, rows_written or None on failure),
     counting the rows read back from the written files.
     """
+    run_id = run_id or new_run_id()
     out = []
     for table in tables:
         rel = snapshot_path(day, table)
-        full = f"{backup_root.rstrip('/')}/{rel}"
         try:
-            write_avro(read_table(spark, table, database), full)
-            out.append((table, rel, read_avro(spark, full).count()))
+            run_dir = write_snapshot(read_table(spark, table, database), f"{backup_root.rstrip('/')}/{rel}", run_id)
+            out.append((table, rel, read_avro(spark, run_dir).count()))
         except Exception:
             out.append((table, rel, None))
     return out
@@ -67,14 +99,14 @@ def restore_tables(
     database: str | None = None,
     tables: Iterable[str] = TABLE_NAMES,
 ) -> list[tuple[str, str, int | None]]:
-    """Replace each table from its snapshot of ``day``; missing or unreadable
-    snapshots leave the table as it is. Returns (table_name, 'restored' |
-    'failed', rows_restored or None)."""
+    """Replace each table from its newest snapshot of ``day``; missing or
+    unreadable snapshots leave the table as it is. Returns (table_name,
+    'restored' | 'failed', rows_restored or None)."""
     out = []
     for table in tables:
         full = f"{backup_root.rstrip('/')}/{snapshot_path(day, table)}"
         try:
-            rows = read_avro(spark, full)
+            rows = read_snapshot(spark, full)
             n = replace_table(spark, table, rows, table_root, database)
             out.append((table, "restored", n))
         except Exception:

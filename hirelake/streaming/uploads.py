@@ -9,21 +9,25 @@ were taken.
 
 Each micro-batch runs exactly the checks of the batch load
 (``hirelake.plans.uploads``) and writes its outputs below the target
-folder, each into its own ``batch_id=<n>`` folder with overwrite:
+folder, into new folders ``batch_id=<n>/attempt=<id>``:
 
 * ``records/``: the checked records of the batch;
 * ``appends/<table>/``: the rows the batch inserts into each table;
 * ``logs/``: insert errors and reject lines, laid out as the batch load's;
-* ``status/``: one row per upload.
-
-A micro-batch replayed after a failure has the same id and the same files,
-so it replaces its own output instead of adding to it: every upload's rows
-appear exactly once. A stored table with the stream's rows is the table
-unioned with ``appends/<table>`` (see ``table_with_appends``).
+* ``status/``: one row per upload;
+* ``commits/``: written last, one row naming the finished attempt.
+
+A micro-batch replayed after a failure has the same id and the same files.
+Readers take, for each batch id, one committed attempt only, so every
+upload's rows count exactly once, and nothing is ever overwritten or
+deleted. A stored table with the stream's rows is the table unioned with
+its ``appends`` (see ``table_with_appends``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,23 +59,28 @@ def process_batch(
     target: str,
     on_invalid: str = "reject_file",
     block_size: int = DEFAULT_BLOCK_SIZE,
-) -> None:
-    """Check one micro-batch of upload records and write its outputs idempotently."""
+) -> str:
+    """Check one micro-batch of upload records and write its outputs as a new
+    attempt of the batch; returns the attempt id once it is committed."""
     spark = batch.sparkSession
-    part = f"batch_id={batch_id}"
+    # A letter first, so partition discovery always reads the id as text.
+    attempt = f"a{uuid.uuid4().hex}"
+    part = f"batch_id={batch_id}/attempt={attempt}"
     files = batch.select("upload_id", "file_name", "received_at").dropDuplicates(["upload_id"])
     lines = batch.select("upload_id", "line_no", "line")
     records_dir = f"{target}/records/{part}"
-    uploads.checked_records(files, lines, block_size).write.mode("overwrite").parquet(records_dir)
+    uploads.checked_records(files, lines, block_size).write.parquet(records_dir)
     checked = spark.read.parquet(records_dir)
-    write_insert_errors(uploads.insert_errors(checked), f"{target}/logs/{part}", mode="overwrite")
-    write_reject_lines(uploads.reject_lines(checked), f"{target}/logs/{part}", mode="overwrite")
+    write_insert_errors(uploads.insert_errors(checked), f"{target}/logs/{part}")
+    write_reject_lines(uploads.reject_lines(checked), f"{target}/logs/{part}")
     inserted = uploads.insertable(checked, on_invalid)
     for table in TABLE_NAMES:
-        rows = uploads.typed_rows(inserted, table)
-        rows.write.mode("overwrite").parquet(f"{target}/appends/{table}/{part}")
+        uploads.typed_rows(inserted, table).write.parquet(f"{target}/appends/{table}/{part}")
     status = uploads.upload_status(files, checked, on_invalid).drop("received_at")
-    status.write.mode("overwrite").parquet(f"{target}/status/{part}")
+    status.write.parquet(f"{target}/status/{part}")
+    marker = spark.createDataFrame([(attempt,)], "committed string")
+    marker.write.parquet(f"{target}/commits/{part}")
+    return attempt
 
 
 def start(
@@ -127,22 +136,35 @@ def run_available(
     return status_rows(spark, target)
 
 
-def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _committed(spark: SparkSession, target: str) -> DataFrame | None:
+    """One committed attempt per batch id: (batch_id, attempt)."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        commits = spark.read.parquet(f"{target}/commits")
     except Exception:
+        return None
+    return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def _batches(spark: SparkSession, target: str, kind: str, schema: T.StructType) -> DataFrame:
+    """Rows of one output kind from the committed attempts only."""
+    target = target.rstrip("/")
+    committed = _committed(spark, target)
+    if committed is None:
         return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(f"{target}/{kind}")
+    # One row per finished micro-batch: bounded by the number of batches.
+    return rows.join(F.broadcast(committed), ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def status_rows(spark: SparkSession, target: str) -> DataFrame:
     """Status rows of every upload the stream has taken so far."""
-    return _batches(spark, f"{target.rstrip('/')}/status", STATUS).select(*STATUS.fieldNames())
+    return _batches(spark, target, "status", STATUS).select(*STATUS.fieldNames())
 
 
 def appended_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
     """Rows the stream has inserted into ``table`` so far."""
     schema = STORED_TABLES[table]
-    rows = _batches(spark, f"{target.rstrip('/')}/appends/{table}", schema)
+    rows = _batches(spark, target, f"appends/{table}", schema)
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

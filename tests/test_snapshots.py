@@ -45,3 +45,19 @@ def test_missing_snapshot_keeps_rows(spark, scratch):
     out = snapshots.restore_tables(spark, DAY, f"{scratch}/nothing", f"{scratch}/t", db, tables=["jobs"])
     assert out == [("jobs", "failed", None)]
     assert [tuple(r) for r in read_table(spark, "jobs", db).collect()] == [(1, "Clerk")]
+
+
+def test_rerun_replaces_the_days_snapshot_without_deleting(spark, scratch):
+    import os
+
+    db = fresh_name("snap_rerun")
+    create_database(spark, db, f"{scratch}/{db}.db")
+    jobs = spark.createDataFrame([(1, "Clerk")], "id bigint, job string")
+    replace_table(spark, "jobs", jobs, f"{scratch}/t", db)
+    snapshots.backup_tables(spark, DAY, f"{scratch}/b", db, tables=["jobs"], run_id="20230812T000000000000-a")
+    more = spark.createDataFrame([(1, "Clerk"), (2, "Typist")], "id bigint, job string")
+    replace_table(spark, "jobs", more, f"{scratch}/t", db)
+    snapshots.backup_tables(spark, DAY, f"{scratch}/b", db, tables=["jobs"], run_id="20230812T000001000000-b")
+    assert len(os.listdir(f"{scratch}/b/20230812/jobs.avro")) == 2
+    latest = snapshots.read_snapshot(spark, f"{scratch}/b/20230812/jobs.avro")
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, "Clerk"), (2, "Typist")]

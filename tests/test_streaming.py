@@ -67,8 +67,8 @@ def test_stream_equals_batch_after_restart_and_replay(spark, scratch):
     hires = stream.appended_rows(spark, target, "hired_employees")
     assert hires.count() == 5 and hires.filter(F.col("id") == 1).count() == 2
 
-    # Replaying a batch (same id, same files) rewrites its own output
-    # instead of adding to it.
+    # Replaying a batch (same id, same files) adds a second attempt that
+    # readers ignore: nothing counts twice.
     first_batch = spark.read.parquet(f"{target}/status").filter(F.col("batch_id") == 0)
     ids = [r.upload_id for r in first_batch.select("upload_id").collect()]
     before = {t: stream.appended_rows(spark, target, t).count() for t in TABLE_NAMES}
