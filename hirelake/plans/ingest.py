@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE
 from hirelake.plans import uploads
 from hirelake.schemas import TABLE_NAMES
@@ -57,6 +56,3 @@ def appended_rows(spark: SparkSession, work_dir: str, table: str, on_invalid: st
     """The rows a finished load appended to ``table``, from its staged records."""
     checked = spark.read.parquet(f"{work_dir.rstrip('/')}/records")
     return uploads.typed_rows(uploads.insertable(checked, on_invalid), table)
-
-
-

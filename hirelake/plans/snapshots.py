@@ -84,7 +84,8 @@ def backup_tables(
     for table in tables:
         rel = snapshot_path(day, table)
         try:
-            run_dir = write_snapshot(read_table(spark, table, database), f"{backup_root.rstrip('/')}/{rel}", run_id)
+            rows = read_table(spark, table, database)
+            run_dir = write_snapshot(rows, f"{backup_root.rstrip('/')}/{rel}", run_id)
             out.append((table, rel, read_avro(spark, run_dir).count()))
         except Exception:
             out.append((table, rel, None))
