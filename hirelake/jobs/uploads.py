@@ -153,8 +153,9 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_folder(spark, "append")
     database = fresh_name("append")
     copy_tables(spark, ["hired_employees"], database, f"{work}/tables")
-    checked = materialize(uploads.checked_records(files, lines), f"{work}/records")
-    valid = checked.filter(F.col("class") == "valid")
+    records = uploads.checked_records(files, lines)
+    checked = materialize(records, f"{work}/records", partition_by="table_name")
+    valid = checked.filter((F.col("table_name") == "hired_employees") & (F.col("class") == "valid"))
     append(spark, uploads.typed_rows(valid, "hired_employees"), "hired_employees", database)
     return read_table(spark, "hired_employees", database)
 

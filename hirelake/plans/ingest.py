@@ -8,6 +8,7 @@ logs are written before the appends, and the status is returned last.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE
 from hirelake.plans import uploads
@@ -41,7 +42,9 @@ def load_uploads(
     """
     require_tables(spark, database)
     work = work_dir.rstrip("/")
-    checked = materialize(uploads.checked_records(files, lines, block_size), f"{work}/records")
+    records = uploads.checked_records(files, lines, block_size)
+    # One folder per target table: each append below reads only its own.
+    checked = materialize(records, f"{work}/records", partition_by="table_name")
     write_insert_errors(uploads.insert_errors(checked), f"{work}/logs")
     write_reject_lines(uploads.reject_lines(checked), f"{work}/logs")
     inserted = uploads.insertable(checked, on_invalid)
@@ -54,5 +57,5 @@ def load_uploads(
 
 def appended_rows(spark: SparkSession, work_dir: str, table: str, on_invalid: str) -> DataFrame:
     """The rows a finished load appended to ``table``, from its staged records."""
-    checked = spark.read.parquet(f"{work_dir.rstrip('/')}/records")
+    checked = spark.read.parquet(f"{work_dir.rstrip('/')}/records").filter(F.col("table_name") == table)
     return uploads.typed_rows(uploads.insertable(checked, on_invalid), table)

@@ -69,8 +69,9 @@ def process_batch(
     files = batch.select("upload_id", "file_name", "received_at").dropDuplicates(["upload_id"])
     lines = batch.select("upload_id", "line_no", "line")
     records_dir = f"{target}/records/{part}"
-    uploads.checked_records(files, lines, block_size).write.parquet(records_dir)
-    checked = spark.read.parquet(records_dir)
+    records = uploads.checked_records(files, lines, block_size)
+    records.write.partitionBy("table_name").parquet(records_dir)
+    checked = spark.read.schema(records.schema).parquet(records_dir).select(*records.columns)
     write_insert_errors(uploads.insert_errors(checked), f"{target}/logs/{part}")
     write_reject_lines(uploads.reject_lines(checked), f"{target}/logs/{part}")
     inserted = uploads.insertable(checked, on_invalid)
