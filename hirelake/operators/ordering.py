@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.sources.paths import ensure_checkpoint_dir
+
 
 def with_position(df: DataFrame, *order: str | Column, name: str = "pos") -> DataFrame:
     """``df`` sorted by ``order`` with ``name``, the 1-based position, in front."""
     cols = df.columns
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .select(

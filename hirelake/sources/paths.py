@@ -25,6 +25,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the session's shared folder if the
+    Spark context has no checkpoint folder yet (the setting may have been
+    given to the session after the context started)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark))
+
+
 def fresh_folder(spark: SparkSession, label: str, root: str | None = None) -> str:
     """A new, unique folder path below ``root`` (default: the shared root)."""
     base = (root or shared_root(spark)).rstrip("/")
