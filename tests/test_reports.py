@@ -135,3 +135,14 @@ def test_year_filter_reaches_the_scan(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     # The fact table is aggregated before any join: one scan, broadcast dimensions.
     assert plan.count("hired_employees.parquet") == 1
+
+
+def test_above_mean_scans_the_fact_table_once(spark, sf001):
+    from hirelake.jobs import reports as jobs
+
+    df = jobs.departments_above_mean(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("hired_employees.parquet") == 1
+    assert "ReusedExchange" in final
+    assert "BroadcastNestedLoopJoin" in final
