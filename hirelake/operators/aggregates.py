@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import month_text
 from hirelake.operators.joins import join_departments, join_jobs
 
-# The months whose counts feed Q1..Q4 when a quarter is its first month only,
-# as the source's report counts them.
+# The months whose counts feed Q1..Q4 when a quarter is its first month only.
 FIRST_MONTHS: tuple[tuple[str, ...], ...] = (("01",), ("04",), ("07",), ("10",))
 # Calendar quarters.
 CALENDAR_MONTHS: tuple[tuple[str, ...], ...] = (

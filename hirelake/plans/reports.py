@@ -2,7 +2,7 @@
 
 * ``hires_by_quarter``: hires per department and job name in four quarter
   columns. By default a quarter counts only its first month (January,
-  April, July, October), exactly as the source report does, so hires in
+  April, July, October), the report's long-standing definition, so hires in
   the other eight months appear in no column while their (department, job)
   row still shows; ``quarters="calendar"`` counts all three months of each
   quarter.

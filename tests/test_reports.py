@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.ordering import with_position
 from hirelake.plans import reports
 
-# A made-up sample shaped like the source's 12-row hires file: each hire has
+# A made-up 12-row sample of hires: each hire has
 # its own (department, job) pair; results below were worked out by hand.
 HIRES = [
     (4, "Ann Ode", "2021-10-03T10:00:00Z", 12, 71),
