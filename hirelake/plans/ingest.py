@@ -47,8 +47,8 @@ def load_uploads(
     checked = materialize(records, f"{work}/records", partition_by="table_name")
     write_insert_errors(uploads.insert_errors(checked), f"{work}/logs")
     write_reject_lines(uploads.reject_lines(checked), f"{work}/logs")
-    inserted = uploads.insertable(checked, on_invalid)
     for table in TABLE_NAMES:
+        inserted = uploads.insertable(checked, on_invalid, table)
         append_rows(spark, uploads.typed_rows(inserted, table), table, database)
     status = uploads.upload_status(files, checked, on_invalid).orderBy("received_at", "upload_id")
     status.drop("received_at").write.parquet(f"{work}/status")
@@ -58,4 +58,4 @@ def load_uploads(
 def appended_rows(spark: SparkSession, work_dir: str, table: str, on_invalid: str) -> DataFrame:
     """The rows a finished load appended to ``table``, from its staged records."""
     checked = spark.read.parquet(f"{work_dir.rstrip('/')}/records").filter(F.col("table_name") == table)
-    return uploads.typed_rows(uploads.insertable(checked, on_invalid), table)
+    return uploads.typed_rows(uploads.insertable(checked, on_invalid, table), table)

@@ -32,9 +32,6 @@ from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE, with_ordinal
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES, columns
 from hirelake.schemas import integer_columns as int_cols
 
-CLASSES = ("valid", "incomplete", "invalid")
-
-
 def _by_table(table: Column, values: dict[str, Column]) -> Column:
     expr = None
     for name, v in values.items():
@@ -99,9 +96,9 @@ def parse_records(
     Columns: upload_id, line_no, table_name, file_name, received_at (when
     given), ordinal, fields, n_fields. Lines of refused files are dropped
     before the per-file numbering. The fields are split after the numbering
-    shuffle, so the shuffle carries the raw text and the split runs once per
-    record in the shuffled (parallel) stage; ``n_fields`` is taken from the
-    split fields in a later step so the split is never evaluated twice.
+    shuffle, so the shuffle carries the raw text and the split runs in the
+    shuffled (parallel) stage, once per record however often later steps
+    read the fields (see ``hirelake.operators.computed``).
     """
     routed = route_files(files, keep=("received_at",)).filter(F.col("status") == "ok").drop("status")
     kept = kept_lines(lines).join(routed, "upload_id")
@@ -174,15 +171,20 @@ def typed_rows(checked: DataFrame, table: str) -> DataFrame:
     return checked.filter(F.col("table_name") == table).select(*cols)
 
 
-def insertable(checked: DataFrame, on_invalid: str = "reject_file") -> DataFrame:
-    """Valid records that go into their tables.
+def insertable(
+    checked: DataFrame, on_invalid: str = "reject_file", table: str | None = None
+) -> DataFrame:
+    """Valid records that go into their tables (or into ``table`` only).
 
     ``reject_file`` (the default, an all-or-nothing insert per file) keeps
     nothing from a file with any invalid record; ``skip_rows`` keeps every
     valid record. The per-file verdict is one row per upload, joined back
     by upload id (AQE broadcasts it when small and splits skewed uploads
-    otherwise).
+    otherwise). An upload loads one table, so with ``table`` both sides read
+    that table's records only.
     """
+    if table:
+        checked = checked.filter(F.col("table_name") == table)
     valid = checked.filter(F.col("class") == "valid")
     if on_invalid == "skip_rows":
         return valid

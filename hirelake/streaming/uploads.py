@@ -74,8 +74,8 @@ def process_batch(
     checked = spark.read.schema(records.schema).parquet(records_dir).select(*records.columns)
     write_insert_errors(uploads.insert_errors(checked), f"{target}/logs/{part}")
     write_reject_lines(uploads.reject_lines(checked), f"{target}/logs/{part}")
-    inserted = uploads.insertable(checked, on_invalid)
     for table in TABLE_NAMES:
+        inserted = uploads.insertable(checked, on_invalid, table)
         uploads.typed_rows(inserted, table).write.parquet(f"{target}/appends/{table}/{part}")
     status = uploads.upload_status(files, checked, on_invalid).drop("received_at")
     status.write.parquet(f"{target}/status/{part}")
