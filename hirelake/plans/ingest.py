@@ -37,17 +37,20 @@ def load_uploads(
     """Route, check and append the uploads; return one status row per upload.
 
     ``files`` has upload_id, file_name, received_at; ``lines`` has upload_id,
-    line_no, line. Logs go below ``<work_dir>/logs``. The returned status is
-    read back from ``<work_dir>/status``.
+    line_no, line. Every table a routed file targets must exist. Logs go
+    below ``<work_dir>/logs``. The returned status is read back from
+    ``<work_dir>/status``.
     """
-    require_tables(spark, database)
+    routed = uploads.route_files(files).filter(F.col("status") == "ok")
+    targets = [t for t in TABLE_NAMES if t in {r[0] for r in routed.select("table_name").distinct().collect()}]
+    require_tables(spark, database, targets)
     work = work_dir.rstrip("/")
     records = uploads.checked_records(files, lines, block_size)
     # One folder per target table: each append below reads only its own.
     checked = materialize(records, f"{work}/records", partition_by="table_name")
     write_insert_errors(uploads.insert_errors(checked), f"{work}/logs")
     write_reject_lines(uploads.reject_lines(checked), f"{work}/logs")
-    for table in TABLE_NAMES:
+    for table in targets:
         inserted = uploads.insertable(checked, on_invalid, table)
         append_rows(spark, uploads.typed_rows(inserted, table), table, database)
     status = uploads.upload_status(files, checked, on_invalid).orderBy("received_at", "upload_id")

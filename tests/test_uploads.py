@@ -107,3 +107,22 @@ def test_ordinal_ignores_gaps(spark):
     df = spark.createDataFrame([(1, 10), (1, 3), (1, 400), (2, 5)], "upload_id bigint, line_no bigint")
     got = {(r.upload_id, r.line_no): r.ordinal for r in with_ordinal(df, block_size=4).collect()}
     assert got == {(1, 3): 0, (1, 10): 1, (1, 400): 2, (2, 5): 0}
+
+
+def test_load_requires_only_targeted_tables(spark, scratch):
+    import pytest
+
+    from hirelake.plans.ingest import load_uploads
+    from hirelake.sources.paths import fresh_name
+    from hirelake.sources.tables import create_database, read_table, replace_table
+
+    # Made-up uploads for the jobs table only; the database has no other table.
+    files, ln = make(spark, [(1, "jobs.csv"), (2, "notes.txt")], {1: ["1,Clerk", "2,"], 2: ["x"]})
+    db = fresh_name("only_jobs")
+    create_database(spark, db, f"{scratch}/{db}.db")
+    with pytest.raises(ValueError):
+        load_uploads(spark, files, ln, f"{scratch}/w0", db)
+    replace_table(spark, "jobs", spark.createDataFrame([], "id bigint, job string"), f"{scratch}/t", db)
+    status = {r.upload_id: (r.status, r.rows_inserted) for r in load_uploads(spark, files, ln, f"{scratch}/w1", db).collect()}
+    assert status == {1: ("ok", 1), 2: ("invalid_name", None)}
+    assert [tuple(r) for r in read_table(spark, "jobs", db).collect()] == [(1, "Clerk")]
