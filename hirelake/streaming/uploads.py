@@ -36,6 +36,7 @@ from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE
 from hirelake.plans import uploads
 from hirelake.plans.ingest import require_tables
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES, UPLOAD_RECORDS
+from hirelake.sources.files import number_lines, raw_line_columns, stitch_records
 from hirelake.sources.logs import write_insert_errors, write_reject_lines
 from hirelake.sources.tables import read_table
 
@@ -84,6 +85,22 @@ def process_batch(
     return attempt
 
 
+def records_from_csv_lines(lines: DataFrame) -> DataFrame:
+    """Upload records from a micro-batch of raw CSV file lines (one file per upload)."""
+    numbered = number_lines(lines)
+    files = numbered.groupBy("path").agg(
+        F.first("file_name").alias("file_name"), F.first("modified").alias("received_at")
+    )
+    records = stitch_records(numbered.select("path", "line_no", "line"))
+    return records.join(files, "path").select(
+        F.xxhash64("path").alias("upload_id"),
+        "file_name",
+        "received_at",
+        F.col("record_no").alias("line_no"),
+        "line",
+    )
+
+
 def start(
     spark: SparkSession,
     inbox: str,
@@ -92,23 +109,37 @@ def start(
     on_invalid: str = "reject_file",
     max_files_per_trigger: int | None = None,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    source: str = "records",
 ):
     """Start the stream over everything in the inbox now; returns the query.
 
-    ``trigger(availableNow=True)`` processes all files present at start, in
+    ``source="records"`` reads Parquet files of upload records;
+    ``source="csv"`` reads the uploaded CSV files themselves (one file per
+    upload, ``*.csv`` names only), numbering and stitching their lines in
+    each micro-batch as ``hirelake.sources.files`` does. ``trigger(
+    availableNow=True)`` processes all files present at start, in
     micro-batches of at most ``max_files_per_trigger`` files, then stops.
     """
-    reader = spark.readStream.schema(UPLOAD_RECORDS).option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if source == "records":
+        stream = reader.schema(UPLOAD_RECORDS).parquet(inbox)
+        to_records = None
+    elif source == "csv":
+        raw = reader.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(inbox)
+        stream = raw.select(*raw_line_columns())
+        to_records = records_from_csv_lines
+    else:
+        raise ValueError(f"source must be 'records' or 'csv', not {source!r}")
     target = target.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, target, on_invalid, block_size)
+        records = to_records(batch) if to_records else batch
+        process_batch(records, batch_id, target, on_invalid, block_size)
 
     return (
-        reader.parquet(inbox)
-        .writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -124,13 +155,16 @@ def run_available(
     on_invalid: str = "reject_file",
     max_files_per_trigger: int | None = None,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    source: str = "records",
 ) -> DataFrame:
     """Ingest every upload now in the inbox, then stop; returns all status rows.
 
     Rerunning with the same checkpoint takes only files not yet taken.
     """
     require_tables(spark, database)
-    query = start(spark, inbox, target, checkpoint, on_invalid, max_files_per_trigger, block_size)
+    query = start(
+        spark, inbox, target, checkpoint, on_invalid, max_files_per_trigger, block_size, source
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

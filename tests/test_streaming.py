@@ -75,3 +75,37 @@ def test_stream_equals_batch_after_restart_and_replay(spark, scratch):
     stream.process_batch(records(spark, ids), 0, target)
     assert {t: stream.appended_rows(spark, target, t).count() for t in TABLE_NAMES} == before
     assert stream.status_rows(spark, target).count() == 6
+
+
+def test_stream_of_csv_files_equals_batch_of_the_folder(spark, scratch):
+    import os
+
+    from hirelake.sources.files import read_uploads
+
+    def lay(wave, uploads_):
+        for name, (file_name, lines) in uploads_.items():
+            folder = os.path.join(scratch, "inbox", wave, name)
+            os.makedirs(folder, exist_ok=True)
+            with open(os.path.join(folder, file_name), "w", encoding="utf-8", newline="") as f:
+                f.write("\n".join(lines))
+
+    # Made-up upload files, one with a quoted newline spanning two lines.
+    lay("a", {"u1": ("hired_employees.csv", ['1,"Ann\nAbe",2021-01-02,1,1', "2,Bo,2021-04-02,1,1"]),
+              "u2": ("jobs.csv", ["1,Clerk", "x,Bad"])})
+    db = empty_tables(spark, scratch)
+    inbox, target, ckpt = f"{scratch}/inbox", f"{scratch}/target", f"{scratch}/ckpt"
+    stream.run_available(spark, inbox, target, ckpt, db, source="csv")
+    lay("b", {"u3": ("departments.csv", ["1,Ops\r", "2,"]), "u4": ("hired_employees.csv", ["3,Cy,2021,1"])})
+    got = stream.run_available(spark, inbox, target, ckpt, db, source="csv")
+
+    files, lines = read_uploads(spark, inbox)
+    batch_db = empty_tables(spark, f"{scratch}/batch")
+    want = ingest.load_uploads(spark, files, lines, f"{scratch}/batch/work", batch_db)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
+    assert len({r.upload_id for r in got.collect()}) == 4
+    for t in TABLE_NAMES:
+        streamed = stream.table_with_appends(spark, target, t, db)
+        loaded = read_table(spark, t, batch_db)
+        assert streamed.exceptAll(loaded).isEmpty() and loaded.exceptAll(streamed).isEmpty()
+    names = {r.name for r in stream.appended_rows(spark, target, "hired_employees").collect()}
+    assert names == {"Ann\nAbe", "Bo"}
