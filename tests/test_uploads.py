@@ -126,3 +126,17 @@ def test_load_requires_only_targeted_tables(spark, scratch):
     status = {r.upload_id: (r.status, r.rows_inserted) for r in load_uploads(spark, files, ln, f"{scratch}/w1", db).collect()}
     assert status == {1: ("ok", 1), 2: ("invalid_name", None)}
     assert [tuple(r) for r in read_table(spark, "jobs", db).collect()] == [(1, "Clerk")]
+
+
+def test_plans_stay_in_the_jvm(spark, sf001):
+    from hirelake.jobs import landing as landing_jobs
+    from hirelake.jobs import uploads as upload_jobs
+
+    for df in (
+        upload_jobs.conform_to_schema(spark, sf001),
+        upload_jobs.format_reject_line(spark, sf001),
+        landing_jobs.landing_day_check(spark, sf001),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert not any(udf in plan for udf in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython"))
+        assert plan.count("regexp_extract_all") <= 1
