@@ -42,7 +42,9 @@ def load_uploads(
     ``<work_dir>/status``.
     """
     routed = uploads.route_files(files).filter(F.col("status") == "ok")
-    targets = [t for t in TABLE_NAMES if t in {r[0] for r in routed.select("table_name").distinct().collect()}]
+    # At most one row per table name.
+    routed_tables = {r[0] for r in routed.select("table_name").distinct().collect()}
+    targets = [t for t in TABLE_NAMES if t in routed_tables]
     require_tables(spark, database, targets)
     work = work_dir.rstrip("/")
     records = uploads.checked_records(files, lines, block_size)

@@ -302,7 +302,10 @@ def reject_summary(checked: DataFrame) -> DataFrame:
     problems = (
         F.when(F.col("n_fields") > k, F.array(problem("too_many_fields", F.lit(None))))
         .when(F.col("class") == "incomplete", F.transform(missing_cols, lambda c: problem("missing", c)))
-        .when(F.col("class") == "invalid", F.transform("bad_columns", lambda c: problem("not_integer", c)))
+        .when(
+            F.col("class") == "invalid",
+            F.transform("bad_columns", lambda c: problem("not_integer", c)),
+        )
     )
     exploded = checked.select("table_name", F.explode(problems).alias("p"))
     return exploded.groupBy("table_name", "p.problem", "p.column_name").agg(
