@@ -76,8 +76,11 @@ class Words:
         return mix(out + length.astype(np.uint64)), first
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
-    """The words of rows whose texts are ``data[offsets[i]:offsets[i + 1]]``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE, alone: bytes = b"") -> Words:
+    """The words of rows whose texts are ``data[offsets[i]:offsets[i + 1]]``.
+
+    Each of the bytes ``alone`` is a word by itself.
+    """
     size = len(data)
     if not size:
         none = np.zeros(0, np.int64)
@@ -87,6 +90,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_
     inside = ~between[data]
     new = np.zeros(size + 1, bool)
     new[offsets] = True
+    if alone:
+        own = np.zeros(256, bool)
+        own[list(alone)] = True
+        marks = np.flatnonzero(own[data])
+        new[marks] = new[marks + 1] = True
     starts = np.flatnonzero(inside & (new[:-1] | ~np.concatenate([[False], inside[:-1]])))
     ends = np.flatnonzero(inside & (new[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     total = np.zeros(size + 1, np.uint64)
