@@ -18,7 +18,8 @@ def connected(links: DataFrame) -> DataFrame:
     executor costs a re-read.
     """
     spark = links.sparkSession
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
+    links = links.where("a <> b").distinct()
+    both = links.select("a", "b").union(links.select("b", "a")).distinct()
     both = materialize(both, fresh_folder(spark, "links"))
     labels = both.groupBy(F.col("a").alias("node")).agg(
         F.least("node", F.min("b")).alias("component")

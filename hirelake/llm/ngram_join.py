@@ -4,11 +4,11 @@ The work is cut so that no task holds a large group and no document's
 n-grams travel more often than needed:
 
 1. One scan sums up every document: how many n-grams, a 128-bit hash of the
-   set, and ``BANDS`` keys, each the smallest hashes of its n-grams under
-   ``ROWS`` orders. Documents with equal sets become one node.
-2. Nodes that share a key form neighbourhoods. Two sets at the threshold miss
-   each other in every key with a probability of about 6e-11, and closer ones
-   with less, comparable to a clash of 64-bit hashes.
+   set, and some keys, each the smallest hashes of its n-grams under ``ROWS``
+   orders. Documents with equal sets become one node.
+2. Nodes that share a key form neighbourhoods. There are so many keys that two
+   sets at the threshold share none with a probability below ``MISS``, and
+   closer ones with far less, comparable to a clash of 64-bit hashes.
 3. Each neighbourhood is joined exactly by a signature tree
    (:mod:`hirelake.llm.signature_tree`). A large one is dealt out in blocks
    that all hold the same pivot text; what the pivot leaves apart is then
@@ -17,6 +17,7 @@ n-grams travel more often than needed:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,16 +28,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hirelake.llm.components import connected
+from hirelake.llm.members import likely_members
 from hirelake.llm.signature_tree import link
 from hirelake.llm.words import find_words, mix, slices
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
 
-BANDS, ROWS = 40, 5
+ROWS = 5
+MISS = 1e-10
 #: Nodes of a neighbourhood that one block holds at most, and of one task's small neighbourhoods about.
 BLOCK = 1000
 
-_ORDERS = np.random.default_rng(7).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
+
+def _orders(threshold: int) -> np.ndarray:
+    """Odd factors that put hashes in as many orders as ``threshold`` needs."""
+    keys = math.ceil(math.log(MISS) / math.log(1 - (threshold / 100) ** ROWS))
+    return np.random.default_rng(7).integers(1, 1 << 63, keys * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,20 +63,23 @@ def _set_ids(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return totals[0], totals[1]
 
 
-def _profile(size: int):
+def _profile(size: int, threshold: int):
+    orders = _orders(threshold)
+    keys = len(orders) // ROWS
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in slices(batch.column(1)):
                 grams, first = _sets(data, offsets, size)
                 a, b = _set_ids(grams, first)
                 full = np.flatnonzero(np.diff(first))
-                bands = np.zeros((len(full), BANDS), np.uint64)
+                bands = np.zeros((len(full), keys), np.uint64)
                 if len(full):
-                    for k, order in enumerate(_ORDERS):
+                    for k, order in enumerate(orders):
                         least = np.minimum.reduceat(grams * order, first[full])
                         bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least + np.uint64(k))
                 ends = np.zeros(end - start + 1, np.int32)
-                ends[1:] = np.cumsum(np.diff(first) > 0) * BANDS
+                ends[1:] = np.cumsum(np.diff(first) > 0) * keys
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(start, end - start),
@@ -109,7 +119,7 @@ def _joined(size: int, threshold: int):
 
 def _join_cells(cells: DataFrame, documents: DataFrame, size: int, threshold: int) -> DataFrame:
     """Links (a, b) inside each cell of ``cells`` (node, component, cell, task)."""
-    texts = documents.select(F.col("doc_id").alias("node"), "text")
+    texts = likely_members(documents.select(F.col("doc_id").alias("node"), "text"), "node", cells.select("node"))
     return (
         cells.join(texts, "node")
         .groupBy("task")
@@ -118,11 +128,18 @@ def _join_cells(cells: DataFrame, documents: DataFrame, size: int, threshold: in
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """(node, component): nodes with a common key are in one component."""
+    """(node, component): nodes with a common key are in one component.
+
+    Each node hangs on the smallest hub of its keys, and so do its other hubs,
+    which makes the links about as few as the nodes however many keys they share.
+    """
     spark = nodes.sparkSession
     keys = nodes.select("node", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    return connected(keys.join(hubs, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    hubs = materialize(hubs.select("key", "hub"), fresh_folder(spark, "hubs"))
+    met = likely_members(keys, "key", hubs.select("key")).join(hubs, "key").groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    links = met.select(F.array_min("hubs").alias("a"), F.explode(F.array_union("hubs", F.array("node"))).alias("b"))
+    return connected(links)
 
 
 def _blocks(around: DataFrame) -> DataFrame:
@@ -171,7 +188,7 @@ def _block_pairs(around: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(pairs, ["place", "block"]).select("node", "component", "cell", F.col("cell").alias("task"))
 
 
-def near_duplicates(documents: DataFrame, size: int = 4, threshold: int = 85) -> DataFrame:
+def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
     """Put documents that reach each other by links into components.
 
     A document's set holds its distinct windows of ``size`` words (white space
@@ -189,7 +206,7 @@ def near_duplicates(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = materialize(
-        documents.mapInArrow(_profile(size), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"),
+        documents.mapInArrow(_profile(size, threshold), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"),
         fresh_folder(spark, "profiles"),
     )
     full = profiles.where("n_shingles > 0")
@@ -211,6 +228,13 @@ def near_duplicates(documents: DataFrame, size: int = 4, threshold: int = 85) ->
     )
 
 
+def without_near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) -> DataFrame:
+    """``documents`` with only the first document of each component of :func:`near_duplicates`."""
+    found = near_duplicates(documents, size, threshold)
+    others = found.where("component_id <> doc_id").select("doc_id").distinct()
+    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+
+
 def near_duplicates_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`near_duplicates` of the whole ``documents`` table."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """:func:`near_duplicates` of the whole ``documents`` table: windows of 4 words, 85 percent alike."""
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), size=4, threshold=85)

@@ -17,8 +17,8 @@ def shingles(text: str | None, size: int = 4) -> set:
     return {tuple(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
 
-def by_all_pairs(texts: dict[int, str | None], threshold: int = 85) -> dict[int, tuple[int, int]]:
-    sets = {i: shingles(t) for i, t in texts.items()}
+def by_all_pairs(texts: dict[int, str | None], threshold: int = 85, size: int = 4) -> dict[int, tuple[int, int]]:
+    sets = {i: shingles(t, size) for i, t in texts.items()}
     parent = {i: i for i in sets}
 
     def root(i):
@@ -57,14 +57,14 @@ def found(df) -> dict[int, tuple[int, int]]:
 
 def test_matches_all_pairs(spark):
     texts = sample_texts(1, 40, 6) + ["The  END.\nof it", "the end. OF it", "of it the end.", "É a b c", "é a b c", "", None]
-    got = found(ngram_join.near_duplicates(documents(spark, texts)))
+    got = found(ngram_join.near_duplicates(documents(spark, texts), 4, 85))
     assert got == by_all_pairs(dict(enumerate(texts)))
 
 
 def test_large_neighbourhoods_are_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 8)
     texts = sample_texts(2, 3, 60)
-    got = found(ngram_join.near_duplicates(documents(spark, texts)))
+    got = found(ngram_join.near_duplicates(documents(spark, texts), 4, 85))
     assert got == by_all_pairs(dict(enumerate(texts)))
 
 
@@ -74,6 +74,14 @@ def test_stored_documents_match_all_pairs(spark, sf001):
     assert got == by_all_pairs({r.doc_id: r.text for r in table.collect()})
 
 
+def test_one_document_of_each_component_stays(spark):
+    texts = sample_texts(4, 10, 5) + [None, ""]
+    expected = {i for i, (_, component) in by_all_pairs(dict(enumerate(texts)), 80, 5).items() if i == component}
+    table = documents(spark, texts)
+    kept = ngram_join.without_near_duplicates(table)
+    assert kept.columns == table.columns and {r.doc_id for r in kept.collect()} == expected
+
+
 def test_odd_rows(spark):
     rows = ngram_join.near_duplicates(odd_documents(spark)).collect()
     assert len(rows) == 8
