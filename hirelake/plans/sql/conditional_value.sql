@@ -1,15 +1,9 @@
--- Each monthly count of one year placed in the first-month quarter it feeds.
-WITH month_counts AS (
-    SELECT j.job, d.department, substr(h.hire_datetime, 6, 2) AS month, count(*) AS hire_count
-    FROM hired_employees h
-    JOIN jobs j ON h.job_id = j.id
-    JOIN departments d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY j.job, d.department, month
-)
-SELECT job, department, month,
-       CAST(CASE WHEN month = '01' THEN hire_count ELSE 0 END AS BIGINT) AS q1,
-       CAST(CASE WHEN month = '04' THEN hire_count ELSE 0 END AS BIGINT) AS q2,
-       CAST(CASE WHEN month = '07' THEN hire_count ELSE 0 END AS BIGINT) AS q3,
-       CAST(CASE WHEN month = '10' THEN hire_count ELSE 0 END AS BIGINT) AS q4
-FROM month_counts
+-- Each monthly count of one year in the first-month quarter it feeds, 0 in the others.
+SELECT j.job, d.department, substr(h.hire_datetime, 6, 2) AS month,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '01') AS q1,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '04') AS q2,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '07') AS q3,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '10') AS q4
+FROM hired_employees h JOIN jobs j ON j.id = h.job_id JOIN departments d ON d.id = h.department_id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY ALL

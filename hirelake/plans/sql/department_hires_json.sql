@@ -1,14 +1,10 @@
--- The above-mean department report of one year as JSON records, largest first;
--- ties ordered by id, then name.
-WITH counts AS (
-    SELECT d.id AS department_id, d.department, count(*) AS hire_count
-    FROM hired_employees h
-    JOIN departments d ON h.department_id = d.id
+-- The departments above one year's mean as JSON records, largest first.
+SELECT row_number() OVER (ORDER BY hire_count DESC, id, department COLLATE "binary" NULLS FIRST) AS pos,
+       json_object('id', id, 'department', department, 'hire_count', hire_count)::VARCHAR AS record
+FROM (
+    SELECT d.id, d.department, count(*) AS hire_count
+    FROM departments d JOIN hired_employees h ON h.department_id = d.id
     WHERE starts_with(h.hire_datetime, '${year}')
     GROUP BY d.id, d.department
-),
-mean AS (SELECT avg(hire_count) AS avg_hire_count FROM counts)
-SELECT CAST(row_number() OVER (ORDER BY c.hire_count DESC, c.department_id,
-                                         c.department COLLATE "binary" NULLS FIRST) AS BIGINT) AS pos,
-       CAST(json_object('id', c.department_id, 'department', c.department, 'hire_count', c.hire_count) AS VARCHAR) AS record
-FROM counts c JOIN mean m ON c.hire_count > m.avg_hire_count
+    QUALIFY count(*) > avg(count(*)) OVER ()
+)

@@ -1,12 +1,7 @@
--- Departments hiring strictly above the mean of one year's hiring departments.
-WITH counts AS (
-    SELECT d.id AS department_id, d.department, count(*) AS hire_count
-    FROM hired_employees h
-    JOIN departments d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY d.id, d.department
-),
-mean AS (SELECT avg(hire_count) AS avg_hire_count FROM counts)
-SELECT c.department_id AS id, c.department, c.hire_count
-FROM counts c JOIN mean m ON c.hire_count > m.avg_hire_count
-ORDER BY c.hire_count DESC
+-- Departments of one year that hired more than the mean of all that hired.
+SELECT d.id, d.department, count(*) AS hire_count
+FROM departments d JOIN hired_employees h ON h.department_id = d.id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY d.id, d.department
+QUALIFY count(*) > avg(count(*)) OVER ()
+ORDER BY hire_count DESC

@@ -1,12 +1,6 @@
--- The above-mean department report for every four-digit year present.
-WITH counts AS (
-    SELECT substr(h.hire_datetime, 1, 4) AS year, d.id AS department_id, d.department,
-           count(*) AS hire_count
-    FROM hired_employees h
-    JOIN departments d ON h.department_id = d.id
-    WHERE regexp_full_match(substr(h.hire_datetime, 1, 4), '[0-9]{4}')
-    GROUP BY year, d.id, d.department
-),
-means AS (SELECT year, avg(hire_count) AS avg_hire_count FROM counts GROUP BY year)
-SELECT c.year, c.department_id AS id, c.department, c.hire_count
-FROM counts c JOIN means m ON c.year = m.year AND c.hire_count > m.avg_hire_count
+-- Departments above the mean of their year, for every four-digit year.
+SELECT substr(h.hire_datetime, 1, 4) AS year, d.id, d.department, count(*) AS hire_count
+FROM departments d JOIN hired_employees h ON h.department_id = d.id
+WHERE regexp_full_match(substr(h.hire_datetime, 1, 4), '[0-9]{4}')
+GROUP BY year, d.id, d.department
+QUALIFY count(*) > avg(count(*)) OVER (PARTITION BY substr(h.hire_datetime, 1, 4))

@@ -1,19 +1,10 @@
--- Quarter report for one year; a quarter counts only its first month.
-WITH hires AS (
-    SELECT * FROM hired_employees WHERE starts_with(hire_datetime, '${year}')
-),
-month_counts AS (
-    SELECT j.job, d.department, substr(h.hire_datetime, 6, 2) AS month, count(*) AS hire_count
-    FROM hires h
-    JOIN jobs j ON h.job_id = j.id
-    JOIN departments d ON h.department_id = d.id
-    GROUP BY j.job, d.department, month
-)
-SELECT department, job,
-       CAST(sum(CASE WHEN month = '01' THEN hire_count ELSE 0 END) AS BIGINT) AS Q1,
-       CAST(sum(CASE WHEN month = '04' THEN hire_count ELSE 0 END) AS BIGINT) AS Q2,
-       CAST(sum(CASE WHEN month = '07' THEN hire_count ELSE 0 END) AS BIGINT) AS Q3,
-       CAST(sum(CASE WHEN month = '10' THEN hire_count ELSE 0 END) AS BIGINT) AS Q4
-FROM month_counts
-GROUP BY department, job
-ORDER BY department NULLS FIRST, job NULLS FIRST
+-- Hires of one year per department and job, counted in the first month of each quarter.
+SELECT d.department, j.job,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '01') AS Q1,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '04') AS Q2,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '07') AS Q3,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '10') AS Q4
+FROM hired_employees h JOIN jobs j ON j.id = h.job_id JOIN departments d ON d.id = h.department_id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY ALL
+ORDER BY d.department NULLS FIRST, j.job NULLS FIRST

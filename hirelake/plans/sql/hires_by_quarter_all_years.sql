@@ -1,20 +1,9 @@
--- First-month quarter report for every four-digit year present.
-WITH hires AS (
-    SELECT *, substr(hire_datetime, 1, 4) AS year
-    FROM hired_employees
-    WHERE regexp_full_match(substr(hire_datetime, 1, 4), '[0-9]{4}')
-),
-month_counts AS (
-    SELECT h.year, j.job, d.department, substr(h.hire_datetime, 6, 2) AS month, count(*) AS hire_count
-    FROM hires h
-    JOIN jobs j ON h.job_id = j.id
-    JOIN departments d ON h.department_id = d.id
-    GROUP BY h.year, j.job, d.department, month
-)
-SELECT year, department, job,
-       CAST(sum(CASE WHEN month = '01' THEN hire_count ELSE 0 END) AS BIGINT) AS Q1,
-       CAST(sum(CASE WHEN month = '04' THEN hire_count ELSE 0 END) AS BIGINT) AS Q2,
-       CAST(sum(CASE WHEN month = '07' THEN hire_count ELSE 0 END) AS BIGINT) AS Q3,
-       CAST(sum(CASE WHEN month = '10' THEN hire_count ELSE 0 END) AS BIGINT) AS Q4
-FROM month_counts
-GROUP BY year, department, job
+-- The first-month quarter report of every four-digit year.
+SELECT substr(h.hire_datetime, 1, 4) AS year, d.department, j.job,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '01') AS Q1,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '04') AS Q2,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '07') AS Q3,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '10') AS Q4
+FROM hired_employees h JOIN jobs j ON j.id = h.job_id JOIN departments d ON d.id = h.department_id
+WHERE regexp_full_match(substr(h.hire_datetime, 1, 4), '[0-9]{4}')
+GROUP BY ALL

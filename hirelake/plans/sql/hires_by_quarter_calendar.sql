@@ -1,18 +1,9 @@
--- Quarter report for one year over calendar quarters.
-WITH hires AS (
-    SELECT * FROM hired_employees WHERE starts_with(hire_datetime, '${year}')
-),
-month_counts AS (
-    SELECT j.job, d.department, substr(h.hire_datetime, 6, 2) AS month, count(*) AS hire_count
-    FROM hires h
-    JOIN jobs j ON h.job_id = j.id
-    JOIN departments d ON h.department_id = d.id
-    GROUP BY j.job, d.department, month
-)
-SELECT department, job,
-       CAST(sum(CASE WHEN month IN ('01', '02', '03') THEN hire_count ELSE 0 END) AS BIGINT) AS Q1,
-       CAST(sum(CASE WHEN month IN ('04', '05', '06') THEN hire_count ELSE 0 END) AS BIGINT) AS Q2,
-       CAST(sum(CASE WHEN month IN ('07', '08', '09') THEN hire_count ELSE 0 END) AS BIGINT) AS Q3,
-       CAST(sum(CASE WHEN month IN ('10', '11', '12') THEN hire_count ELSE 0 END) AS BIGINT) AS Q4
-FROM month_counts
-GROUP BY department, job
+-- Hires of one year per department and job, counted in calendar quarters.
+SELECT d.department, j.job,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) IN ('01', '02', '03')) AS Q1,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) IN ('04', '05', '06')) AS Q2,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) IN ('07', '08', '09')) AS Q3,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) IN ('10', '11', '12')) AS Q4
+FROM hired_employees h JOIN jobs j ON j.id = h.job_id JOIN departments d ON d.id = h.department_id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY ALL

@@ -1,11 +1,6 @@
--- Department counts of one year strictly above that year's mean, with the mean.
-WITH counts AS (
-    SELECT d.id AS department_id, d.department, count(*) AS hire_count
-    FROM hired_employees h
-    JOIN departments d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY d.id, d.department
-),
-mean AS (SELECT CAST(avg(hire_count) AS DOUBLE) AS avg_hire_count FROM counts)
-SELECT c.department_id, c.department, c.hire_count, m.avg_hire_count
-FROM counts c JOIN mean m ON c.hire_count > m.avg_hire_count
+-- Department counts of one year above the mean, each beside that mean.
+SELECT d.id AS department_id, d.department, count(*) AS hire_count, avg(count(*)) OVER () AS avg_hire_count
+FROM departments d JOIN hired_employees h ON h.department_id = d.id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY d.id, d.department
+QUALIFY count(*) > avg(count(*)) OVER ()

@@ -1,21 +1,10 @@
 -- The first-month quarter report of one year as JSON records in report order.
-WITH month_counts AS (
-    SELECT j.job, d.department, substr(h.hire_datetime, 6, 2) AS month, count(*) AS hire_count
-    FROM hired_employees h
-    JOIN jobs j ON h.job_id = j.id
-    JOIN departments d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY j.job, d.department, month
-),
-report AS (
-    SELECT department, job,
-           CAST(sum(CASE WHEN month = '01' THEN hire_count ELSE 0 END) AS BIGINT) AS Q1,
-           CAST(sum(CASE WHEN month = '04' THEN hire_count ELSE 0 END) AS BIGINT) AS Q2,
-           CAST(sum(CASE WHEN month = '07' THEN hire_count ELSE 0 END) AS BIGINT) AS Q3,
-           CAST(sum(CASE WHEN month = '10' THEN hire_count ELSE 0 END) AS BIGINT) AS Q4
-    FROM month_counts
-    GROUP BY department, job
-)
-SELECT CAST(row_number() OVER (ORDER BY department COLLATE "binary" NULLS FIRST, job COLLATE "binary" NULLS FIRST) AS BIGINT) AS pos,
-       CAST(json_object('department', department, 'job', job, 'Q1', Q1, 'Q2', Q2, 'Q3', Q3, 'Q4', Q4) AS VARCHAR) AS record
-FROM report
+SELECT row_number() OVER (ORDER BY d.department COLLATE "binary" NULLS FIRST, j.job COLLATE "binary" NULLS FIRST) AS pos,
+       json_object(
+           'department', d.department, 'job', j.job,
+           'Q1', count(*) FILTER (substr(h.hire_datetime, 6, 2) = '01'), 'Q2', count(*) FILTER (substr(h.hire_datetime, 6, 2) = '04'),
+           'Q3', count(*) FILTER (substr(h.hire_datetime, 6, 2) = '07'), 'Q4', count(*) FILTER (substr(h.hire_datetime, 6, 2) = '10')
+       )::VARCHAR AS record
+FROM hired_employees h JOIN jobs j ON j.id = h.job_id JOIN departments d ON d.id = h.department_id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY d.department, j.job

@@ -1,9 +1,4 @@
--- Mean hire count over the departments that hired in one year.
-WITH counts AS (
-    SELECT d.id AS department_id, d.department, count(*) AS hire_count
-    FROM hired_employees h
-    JOIN departments d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY d.id, d.department
-)
-SELECT CAST(avg(hire_count) AS DOUBLE) AS avg_hire_count FROM counts
+-- Mean number of hires of the departments that hired in one year: all joined hires over all such departments.
+SELECT count(*) / nullif(count(DISTINCT (d.id, d.department)), 0) AS avg_hire_count
+FROM departments d JOIN hired_employees h ON h.department_id = d.id
+WHERE starts_with(h.hire_datetime, '${year}')

@@ -15,13 +15,9 @@ depts AS (
     WHERE day = (SELECT day FROM newest WHERE table_name = 'departments')
     UNION ALL
     SELECT * FROM departments WHERE NOT EXISTS (SELECT 1 FROM newest WHERE table_name = 'departments')
-),
-counts AS (
-    SELECT d.id AS department_id, d.department, count(*) AS hire_count
-    FROM hires h JOIN depts d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY d.id, d.department
-),
-mean AS (SELECT avg(hire_count) AS avg_hire_count FROM counts)
-SELECT c.department_id AS id, c.department, c.hire_count
-FROM counts c JOIN mean m ON c.hire_count > m.avg_hire_count
+)
+SELECT d.id, d.department, count(*) AS hire_count
+FROM depts d JOIN hires h ON h.department_id = d.id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY d.id, d.department
+QUALIFY count(*) > avg(count(*)) OVER ()

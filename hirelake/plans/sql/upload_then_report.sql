@@ -16,16 +16,12 @@ job_rows AS (
     SELECT id, job FROM jobs
     UNION ALL
     SELECT int_values[1], "values"[2] FROM inserted WHERE table_name = 'jobs'
-),
-month_counts AS (
-    SELECT j.job, d.department, substr(h.hire_datetime, 6, 2) AS month, count(*) AS hire_count
-    FROM hires h JOIN job_rows j ON h.job_id = j.id JOIN depts d ON h.department_id = d.id
-    WHERE starts_with(h.hire_datetime, '${year}')
-    GROUP BY j.job, d.department, month
 )
-SELECT department, job,
-       CAST(sum(CASE WHEN month = '01' THEN hire_count ELSE 0 END) AS BIGINT) AS Q1,
-       CAST(sum(CASE WHEN month = '04' THEN hire_count ELSE 0 END) AS BIGINT) AS Q2,
-       CAST(sum(CASE WHEN month = '07' THEN hire_count ELSE 0 END) AS BIGINT) AS Q3,
-       CAST(sum(CASE WHEN month = '10' THEN hire_count ELSE 0 END) AS BIGINT) AS Q4
-FROM month_counts GROUP BY department, job
+SELECT d.department, j.job,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '01') AS Q1,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '04') AS Q2,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '07') AS Q3,
+       count(*) FILTER (substr(h.hire_datetime, 6, 2) = '10') AS Q4
+FROM hires h JOIN job_rows j ON j.id = h.job_id JOIN depts d ON d.id = h.department_id
+WHERE starts_with(h.hire_datetime, '${year}')
+GROUP BY ALL

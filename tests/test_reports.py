@@ -8,45 +8,27 @@ from pyspark.sql import functions as F
 from hirelake.operators.ordering import with_position
 from hirelake.plans import reports
 
-# A made-up 12-row sample of hires: each hire has
-# its own (department, job) pair; results below were worked out by hand.
+# Hires made up for the test; the results below were worked out by hand.
+DEPARTMENTS = [(31, "Bakery"), (32, "Harbour"), (33, "Observatory"), (34, "Archive")]
+JOBS = [(501, "Glazier"), (502, "Tide Reader"), (503, "Lens Grinder"), (504, "Binder")]
 HIRES = [
-    (4, "Ann Ode", "2021-10-03T10:00:00Z", 12, 71),
-    (3, "Bo Pei", "2021-09-14T10:00:00Z", 5, 52),
-    (11, "Cy Ruiz", "2021-07-21T10:00:00Z", 6, 41),
-    (5, "Di Sato", "2021-10-30T10:00:00Z", 6, 80),
-    (6, "Ed Ueda", "2021-04-01T10:00:00Z", 6, 95),
-    (9, "Flo Vik", "2021-04-18T10:00:00Z", 9, 8),
-    (7, "Gus Wu", "2021-10-09T10:00:00Z", 9, 78),
-    (1, "Hal Xu", "2021-11-07T02:48:42Z", 2, 96),
-    (12, "Ida Yan", "2021-06-02T10:00:00Z", 7, 29),
-    (8, "Jo Zed", "2021-07-27T10:00:00Z", 8, 169),
-    (2, "Kai Abe", "2021-05-11T10:00:00Z", 8, 3),
-    (10, "Lu Bao", "2022-02-20T10:00:00Z", 6, 62),
+    (901, "P. Quill", "2019-01-15T08:30:00Z", 31, 501),
+    (902, "R. Vane", "2019-01-29", 31, 501),
+    (903, "S. Moor", "2019-02-03T23:59:59Z", 31, 501),
+    (904, "T. Fen", "2019-12-24T08:30:00Z", 31, 504),
+    (905, "U. Rill", "2019-04-02", 32, 502),
+    (906, "V. Tarn", "2019-08-08", 32, 502),
+    (910, "Z. Lough", "2019-09-09", 32, 502),
+    (907, "W. Beck", "2019-10-31", 33, 503),
+    (908, "X. Combe", "2020-07-07", 33, 503),
+    (909, "Y. Holm", "2020-05-05", 34, 504),
 ]
-DEPARTMENTS = [
-    (12, "Accounting"), (5, "Engineering"), (6, "Human Resources"), (9, "Marketing"),
-    (2, "Sales"), (7, "Services"), (8, "Support"), (1, "Legal"),
-]
-JOBS = [
-    (71, "Statistician II"), (52, "Structural Analysis Engineer"), (41, "Director of Sales"),
-    (80, "Quality Engineer"), (95, "Web Designer II"), (8, "Office Assistant III"),
-    (78, "Recruiting Manager"), (96, "Health Coach III"), (29, "GIS Technical Architect"),
-    (169, "Accounting Assistant III"), (3, "Biostatistician IV"), (62, "Associate Professor"),
-]
-# (department, job, first-month quarter, calendar quarter) per 2021 hire, in report order.
-EXPECTED_2021 = [
-    ("Accounting", "Statistician II", 4, 4),
-    ("Engineering", "Structural Analysis Engineer", None, 3),
-    ("Human Resources", "Director of Sales", 3, 3),
-    ("Human Resources", "Quality Engineer", 4, 4),
-    ("Human Resources", "Web Designer II", 2, 2),
-    ("Marketing", "Office Assistant III", 2, 2),
-    ("Marketing", "Recruiting Manager", 4, 4),
-    ("Sales", "Health Coach III", None, 4),
-    ("Services", "GIS Technical Architect", None, 2),
-    ("Support", "Accounting Assistant III", 3, 3),
-    ("Support", "Biostatistician IV", None, 2),
+# Department, job, then the quarters by first months and by calendar.
+EXPECTED_2019 = [
+    ("Bakery", "Binder", (0, 0, 0, 0), (0, 0, 0, 1)),
+    ("Bakery", "Glazier", (2, 0, 0, 0), (3, 0, 0, 0)),
+    ("Harbour", "Tide Reader", (0, 1, 0, 0), (0, 1, 2, 0)),
+    ("Observatory", "Lens Grinder", (0, 0, 0, 1), (0, 0, 0, 1)),
 ]
 
 
@@ -58,30 +40,25 @@ def sample(spark):
     return h, j, d
 
 
-def quarters(q):
-    return tuple(1 if q == i else 0 for i in (1, 2, 3, 4))
-
-
-@pytest.mark.parametrize("mode, column, total", [("first_month", 2, 7), ("calendar", 3, 11)])
-def test_hires_by_quarter_golden(sample, mode, column, total):
+@pytest.mark.parametrize("mode, column", [("first_month", 2), ("calendar", 3)])
+def test_hires_by_quarter_by_hand(sample, mode, column):
     h, j, d = sample
-    rows = [tuple(r) for r in reports.hires_by_quarter(h, j, d, 2021, quarters=mode).collect()]
-    expected = [(e[0], e[1], *quarters(e[column])) for e in EXPECTED_2021]
-    assert rows == expected
-    assert sum(sum(r[2:]) for r in rows) == total
+    rows = [tuple(r) for r in reports.hires_by_quarter(h, j, d, 2019, quarters=mode).collect()]
+    assert rows == [(e[0], e[1], *e[column]) for e in EXPECTED_2019]
 
 
-def test_hires_by_quarter_2022(sample):
+def test_hires_of_another_year(sample):
     h, j, d = sample
-    rows = [tuple(r) for r in reports.hires_by_quarter(h, j, d, 2022, quarters="calendar").collect()]
-    assert rows == [("Human Resources", "Associate Professor", 1, 0, 0, 0)]
+    rows = [tuple(r) for r in reports.hires_by_quarter(h, j, d, 2020, quarters="calendar").collect()]
+    assert rows == [("Archive", "Binder", 0, 1, 0, 0), ("Observatory", "Lens Grinder", 0, 0, 1, 0)]
 
 
-def test_departments_above_mean_golden(sample):
+def test_departments_above_mean_by_hand(sample):
     h, _, d = sample
-    rows = [tuple(r) for r in reports.departments_above_mean(h, d, 2021).collect()]
-    assert rows == [(6, "Human Resources", 3), (8, "Support", 2), (9, "Marketing", 2)]
-    assert reports.departments_above_mean(h, d, 2022).count() == 0
+    # 4, 3 and 1 hires: the mean is 8 / 3.
+    rows = [tuple(r) for r in reports.departments_above_mean(h, d, 2019).collect()]
+    assert rows == [(31, "Bakery", 4), (32, "Harbour", 3)]
+    assert reports.departments_above_mean(h, d, 2020).count() == 0
     assert reports.departments_above_mean(h, d, 1999).count() == 0
 
 
@@ -106,13 +83,13 @@ def test_names_merge_and_dimension_repeats(spark):
 def test_all_years_equals_each_year(spark, sample):
     h, j, d = sample
     all_years = reports.hires_by_quarter_all_years(h, j, d)
-    for year in (2021, 2022):
+    for year in (2019, 2020):
         one = {tuple(r) for r in reports.hires_by_quarter(h, j, d, year).collect()}
         part = {tuple(r)[1:] for r in all_years.filter(F.col("year") == str(year)).collect()}
         assert one == part
     above = reports.departments_above_mean_all_years(h, d)
-    assert {tuple(r)[1:] for r in above.filter(F.col("year") == "2021").collect()} == {
-        tuple(r) for r in reports.departments_above_mean(h, d, 2021).collect()
+    assert {tuple(r)[1:] for r in above.filter(F.col("year") == "2019").collect()} == {
+        tuple(r) for r in reports.departments_above_mean(h, d, 2019).collect()
     }
 
 
