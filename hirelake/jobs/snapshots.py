@@ -1,7 +1,8 @@
-"""Backup and restore jobs over copies of the stored tables.
+"""Backup and restore jobs over the stored tables.
 
-Copies live in a fresh database below the session's shared checkpoint
-folder; snapshots go below the same run folder.
+Restores replace tables of a fresh database that starts out with the given
+files and never writes into them; snapshots and new versions of tables go
+below the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from hirelake.plans import snapshots
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES
 from hirelake.sources.paths import fresh_folder, fresh_name
 from hirelake.sources.tables import (
-    copy_tables,
     create_or_replace_table as create_empty,
+    link_tables,
     read_table,
     register_tables,
     replace_table,
@@ -57,28 +58,28 @@ TABLE_COLUMNS = T.StructType(
 )
 
 
-def _copies(spark: SparkSession, tables_dir: str, label: str, tables=TABLE_NAMES):
+def _linked(spark: SparkSession, tables_dir: str, label: str):
     register_tables(spark, tables_dir, TABLE_NAMES)
     work = fresh_folder(spark, label)
     database = fresh_name(label.replace("-", "_"))
-    copy_tables(spark, tables, database, f"{work}/tables")
+    link_tables(spark, tables_dir, TABLE_NAMES, database, f"{work}/tables")
     return work, database
 
 
 def backup_tables(
     spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_BACKUP_DAY
 ) -> DataFrame:
-    """Snapshot copies of the three tables as Avro under the day's folder."""
-    work, database = _copies(spark, tables_dir, "backup")
-    status = snapshots.backup_tables(spark, day, f"{work}/backups", database)
+    """Snapshot the three tables as Avro under the day's folder."""
+    register_tables(spark, tables_dir, TABLE_NAMES)
+    status = snapshots.backup_tables(spark, day, fresh_folder(spark, "backup"))
     return spark.createDataFrame(status, BACKUP_STATUS)
 
 
 def restore_tables(
     spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_BACKUP_DAY
 ) -> DataFrame:
-    """Back up copies of the tables, empty them, and restore them from the snapshot."""
-    work, database = _copies(spark, tables_dir, "restore")
+    """Back up the tables, empty them, and restore them from the snapshot."""
+    work, database = _linked(spark, tables_dir, "restore")
     snapshots.backup_tables(spark, day, f"{work}/backups", database)
     for table in TABLE_NAMES:
         empty = spark.createDataFrame([], STORED_TABLES[table])
@@ -96,16 +97,16 @@ def avro_export(
     """Write one stored table as Avro under the day's folder and read it back."""
     register_tables(spark, tables_dir, TABLE_NAMES)
     root = fresh_folder(spark, "avro-export")
-    path = f"{root}/{snapshots.snapshot_path(day, table)}"
-    snapshots.write_snapshot(read_table(spark, table), path)
-    return snapshots.read_snapshot(spark, path)
+    path = snapshots.snapshot_path(day, table)
+    snapshots.write_snapshot(read_table(spark, table), root, path)
+    return snapshots.read_snapshot(spark, f"{root}/{path}")
 
 
 def backup_restore_roundtrip(
     spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_BACKUP_DAY
 ) -> DataFrame:
-    """Back up copies, empty them, restore, and compare with the backed-up rows."""
-    work, database = _copies(spark, tables_dir, "roundtrip")
+    """Back up the tables, empty them, restore, and compare with the backed-up rows."""
+    work, database = _linked(spark, tables_dir, "roundtrip")
     before = {t: read_table(spark, t, database).count() for t in TABLE_NAMES}
     originals = {t: read_table(spark, t) for t in TABLE_NAMES}
     snapshots.backup_tables(spark, day, f"{work}/backups", database)
@@ -122,8 +123,8 @@ def backup_restore_roundtrip(
 
 
 def create_or_replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drop filled copies of the three tables and create them empty as declared."""
-    work, database = _copies(spark, tables_dir, "create-tables")
+    """Create the three tables empty as declared, in place of filled ones."""
+    work, database = _linked(spark, tables_dir, "create-tables")
     rows = []
     for table in TABLE_NAMES:
         create_empty(spark, table, f"{work}/tables", database)

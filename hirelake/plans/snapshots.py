@@ -1,30 +1,30 @@
 """Avro snapshots of the stored tables: back up under a date, restore from it.
 
-The snapshot of table ``t`` for day ``D`` lives in the folder
+The snapshot of table ``t`` for day ``D`` is the folder
 ``<root>/<yyyyMMdd>/<t>.avro``, written whole from the table as it is when
-the job runs (the date only names the folder). Every backup run adds its
-own ``run=<id>`` folder of Avro part files there, with ids ordered by time,
-and a restore reads the newest run: rerunning a day replaces that day's
-snapshot without deleting the earlier one. Avro files carry their own
-schema, so a restore takes column names and types from the files, and it
-replaces a table through the staged replace of
+the job runs (the date only names the folder). A run is written beside it and
+renamed into place once it is complete, so the folder always holds one whole
+snapshot; the one it replaces is kept below ``<root>/replaced``. Avro files
+carry their own schema, so a restore takes column names and types from them,
+and it replaces a table through the staged replace of
 ``hirelake.sources.tables``, so a failed restore keeps the old rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import logging
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.functions.dates import backup_folder_name
 from hirelake.schemas import AVRO_FORMAT, TABLE_NAMES
 from hirelake.sources.tables import read_table, replace_table
 
-_RUN = re.compile(r"/run=([^/]+)/")
+log = logging.getLogger(__name__)
 
 
 def snapshot_path(day: dt.date, table: str) -> str:
@@ -32,12 +32,6 @@ def snapshot_path(day: dt.date, table: str) -> str:
     return f"{backup_folder_name(day)}/{table}.avro"
 
 
-def new_run_id(now: dt.datetime | None = None) -> str:
-    """A backup run id that sorts by time: UTC stamp plus a random suffix."""
-    now = now or dt.datetime.now(dt.timezone.utc)
-    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
 def write_avro(df: DataFrame, path: str) -> None:
     """Write ``df`` as Avro into the new folder ``path``."""
     df.write.format(AVRO_FORMAT).mode("errorifexists").save(path)
@@ -48,22 +42,47 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
-def write_snapshot(df: DataFrame, snapshot_dir: str, run_id: str | None = None) -> str:
-    """Add a run of ``df`` to a snapshot folder; returns the run's folder."""
-    run_dir = f"{snapshot_dir.rstrip('/')}/run={run_id or new_run_id()}"
-    write_avro(df, run_dir)
-    return run_dir
+def _path(spark: SparkSession, name: str):
+    """A Hadoop path and its file system, for renames Spark's writers don't offer."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (here, fs), (there, _) = _path(spark, source), _path(spark, target)
+    fs.mkdirs(there.getParent())
+    if not fs.rename(here, there):
+        raise OSError(f"{source} could not be renamed to {target}")
 
 
-def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The newest run of a snapshot folder (or the folder itself, if it has no runs).
+def write_snapshot(df: DataFrame, root: str, path: str) -> int:
+    """Make ``df`` the snapshot ``<root>/<path>``; returns its rows.
 
-    Runs are found from the file listing Spark makes for the folder, not by
-    reading the files.
+    Rows are counted as they are written. The former snapshot moves aside
+    only when the new one is complete, and comes back if the swap fails.
     """
-    base = snapshot_dir.rstrip("/")
-    runs = {m.group(1) for f in read_avro(spark, base).inputFiles() if (m := _RUN.search(f))}
-    return read_avro(spark, f"{base}/run={max(runs)}" if runs else base)
+    spark, root, run = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex[:12]
+    counted = Observation()
+    write_avro(df.observe(counted, F.count(F.lit(1)).alias("n")), f"{root}/unfinished/{run}/{path}")
+    here, fs = _path(spark, f"{root}/{path}")
+    before = fs.exists(here)
+    if before:
+        _rename(spark, f"{root}/{path}", f"{root}/replaced/{run}/{path}")
+    try:
+        _rename(spark, f"{root}/unfinished/{run}/{path}", f"{root}/{path}")
+    except Exception:
+        if before:
+            _rename(spark, f"{root}/replaced/{run}/{path}", f"{root}/{path}")
+        raise
+    return counted.get["n"]
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot folder's rows; raises if its write never finished."""
+    marker, fs = _path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    if not fs.exists(marker):
+        raise FileNotFoundError(f"{path} holds no finished snapshot")
+    return read_avro(spark, path)
 
 
 def backup_tables(
@@ -72,22 +91,19 @@ def backup_tables(
     backup_root: str,
     database: str | None = None,
     tables: Iterable[str] = TABLE_NAMES,
-    run_id: str | None = None,
 ) -> list[tuple[str, str, int | None]]:
     """Snapshot each table; tables succeed or fail on their own.
 
-    Returns (table_name, relative path, rows_written or None on failure),
-    counting the rows read back from the written files.
+    Returns (table_name, relative path, rows_written or None on failure). What
+    made a table fail is logged.
     """
-    run_id = run_id or new_run_id()
     out = []
     for table in tables:
         rel = snapshot_path(day, table)
         try:
-            rows = read_table(spark, table, database)
-            run_dir = write_snapshot(rows, f"{backup_root.rstrip('/')}/{rel}", run_id)
-            out.append((table, rel, read_avro(spark, run_dir).count()))
+            out.append((table, rel, write_snapshot(read_table(spark, table, database), backup_root, rel)))
         except Exception:
+            log.exception("no snapshot of %s", table)
             out.append((table, rel, None))
     return out
 
@@ -100,8 +116,8 @@ def restore_tables(
     database: str | None = None,
     tables: Iterable[str] = TABLE_NAMES,
 ) -> list[tuple[str, str, int | None]]:
-    """Replace each table from its newest snapshot of ``day``; missing or
-    unreadable snapshots leave the table as it is. Returns (table_name,
+    """Replace each table from its snapshot of ``day``; missing, unfinished or
+    unreadable snapshots leave the table as it is, and are logged. Returns (table_name,
     'restored' | 'failed', rows_restored or None)."""
     out = []
     for table in tables:
@@ -111,13 +127,15 @@ def restore_tables(
             n = replace_table(spark, table, rows, table_root, database)
             out.append((table, "restored", n))
         except Exception:
+            log.exception("%s was not restored", table)
             out.append((table, "failed", None))
     return out
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """True when both hold the same rows as multisets, with equal column
-    names and types (nullability aside)."""
-    if left.schema.simpleString() != right.schema.simpleString():
+    names and types (nullability aside). With equal counts, one side without
+    a row of its own is proof enough."""
+    if left.schema.simpleString() != right.schema.simpleString() or left.count() != right.count():
         return False
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    return left.exceptAll(right).isEmpty()

@@ -36,22 +36,47 @@ def read_table(spark: SparkSession, table: str, database: str | None = None) ->
     return spark.table(qualified(table, database))
 
 
-def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(qualified(table, database))
-
-
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def _create_at(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
     spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
+def _switch(spark: SparkSession, table: str, database: str | None, schema: T.StructType, location: str) -> None:
+    """Make ``table`` an external table over ``location``, whatever it was before.
+
+    The new table is created under a name of its own first, so a schema the
+    catalog refuses leaves the old table untouched. The old one steps aside
+    and is dropped only once the new one has its name; if that fails, it comes
+    back.
+    """
+    name = qualified(table, database)
+    mark = uuid.uuid4().hex[:10]
+    new, old = (qualified(f"{table}_{kind}_{mark}", database) for kind in ("new", "old"))
+    _create_at(spark, new, schema, location)
+    replaced = spark.catalog.tableExists(name)
+    try:
+        if replaced:
+            spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+        try:
+            spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        except Exception:
+            if replaced:
+                spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+            raise
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {old}")
+
+
 def _version_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
 
@@ -63,14 +88,8 @@ def create_or_replace_table(
     database: str | None = None,
     schema: T.StructType | None = None,
 ) -> None:
-    """Drop the table if present, even with rows, and create it empty as declared.
-
-    Spark's session catalog has no ``CREATE OR REPLACE`` for Parquet tables,
-    so it is a drop followed by a create over a new, empty folder.
-    """
-    name = qualified(table, database)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _create_at(spark, name, schema or STORED_TABLES[table], _version_dir(root, table))
+    """Create the table empty as declared, in place of any table of that name, even with rows."""
+    _switch(spark, table, database, schema or STORED_TABLES[table], _version_dir(root, table))
 
 
 def append_rows(
@@ -101,7 +120,8 @@ def replace_table(
 
     The rows are written to a new folder; only after that commits does the
     table switch to it. When the new columns or types differ from the old,
-    the (external) table is dropped and created again over the new folder.
+    a new (external) table over the new folder takes the old one's name. A
+    failure at any point leaves the old table with its rows.
     Rows are sorted within each written file by the table's sort column, if
     it has one (a local sort: no shuffle). Returns the number of rows now
     stored, or None with ``count=False`` (which saves a pass over them).
@@ -113,14 +133,10 @@ def replace_table(
         rows = rows.sortWithinPartitions(sort_col)
     rows.write.mode("errorifexists").parquet(location)
     written = spark.read.parquet(location)
-    if spark.catalog.tableExists(name):
-        if spark.table(name).schema.simpleString() == written.schema.simpleString():
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        else:
-            spark.sql(f"DROP TABLE {name}")
-            _create_at(spark, name, written.schema, location)
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == written.schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     else:
-        _create_at(spark, name, written.schema, location)
+        _switch(spark, table, database, written.schema, location)
     spark.catalog.refreshTable(name)
     return spark.table(name).count() if count else None
 
@@ -137,3 +153,15 @@ def copy_tables(
     for table in tables:
         rows = read_table(spark, table, source_database)
         replace_table(spark, table, rows, root, database, count=False)
+
+
+def link_tables(spark: SparkSession, tables_dir: str, tables: Iterable[str], database: str, root: str) -> None:
+    """Make ``<tables_dir>/<table>.parquet`` external tables of a new database.
+
+    For jobs that replace or read tables but never write into their files:
+    nothing is copied, and dropping such a table keeps its files.
+    """
+    create_database(spark, database, f"{root.rstrip('/')}/{database}.db")
+    for table in tables:
+        location = f"{tables_dir.rstrip('/')}/{table}.parquet"
+        _create_at(spark, qualified(table, database), spark.read.parquet(location).schema, location)

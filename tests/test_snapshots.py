@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from hirelake.plans import snapshots
 from hirelake.sources.paths import fresh_name
@@ -47,17 +48,23 @@ def test_missing_snapshot_keeps_rows(spark, scratch):
     assert [tuple(r) for r in read_table(spark, "jobs", db).collect()] == [(1, "Clerk")]
 
 
-def test_rerun_replaces_the_days_snapshot_without_deleting(spark, scratch):
-    import os
-
+def test_rerun_replaces_the_days_snapshot(spark, scratch):
     db = fresh_name("snap_rerun")
     create_database(spark, db, f"{scratch}/{db}.db")
-    jobs = spark.createDataFrame([(1, "Clerk")], "id bigint, job string")
+    for rows in ([(1, "Clerk"), (3, "Baker")], [(1, "Clerk"), (2, "Typist")]):
+        replace_table(spark, "jobs", spark.createDataFrame(rows, "id bigint, job string"), f"{scratch}/t", db)
+        assert snapshots.backup_tables(spark, DAY, f"{scratch}/b", db, tables=["jobs"])[0][2] == 2
+    plain = snapshots.read_avro(spark, f"{scratch}/b/20230812/jobs.avro")
+    assert plain.columns == ["id", "job"]
+    assert sorted(tuple(r) for r in plain.collect()) == [(1, "Clerk"), (2, "Typist")]
+
+
+def test_unfinished_snapshot_is_not_restored(spark, scratch):
+    db = fresh_name("snap_unfinished")
+    create_database(spark, db, f"{scratch}/{db}.db")
+    jobs = spark.createDataFrame([(1, "Clerk"), (2, "Typist")], "id bigint, job string")
     replace_table(spark, "jobs", jobs, f"{scratch}/t", db)
-    snapshots.backup_tables(spark, DAY, f"{scratch}/b", db, tables=["jobs"], run_id="20230812T000000000000-a")
-    more = spark.createDataFrame([(1, "Clerk"), (2, "Typist")], "id bigint, job string")
-    replace_table(spark, "jobs", more, f"{scratch}/t", db)
-    snapshots.backup_tables(spark, DAY, f"{scratch}/b", db, tables=["jobs"], run_id="20230812T000001000000-b")
-    assert len(os.listdir(f"{scratch}/b/20230812/jobs.avro")) == 2
-    latest = snapshots.read_snapshot(spark, f"{scratch}/b/20230812/jobs.avro")
-    assert sorted(tuple(r) for r in latest.collect()) == [(1, "Clerk"), (2, "Typist")]
+    snapshots.write_avro(jobs.limit(1), f"{scratch}/b/20230812/jobs.avro")
+    (Path(scratch) / "b/20230812/jobs.avro/_SUCCESS").unlink()
+    assert snapshots.restore_tables(spark, DAY, f"{scratch}/b", f"{scratch}/t", db, ["jobs"]) == [("jobs", "failed", None)]
+    assert read_table(spark, "jobs", db).count() == 2
