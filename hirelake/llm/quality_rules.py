@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.expressions import once
+
 #: A line with this share of symbols to words, or more, is markup or noise.
 MOST_SYMBOLS_PER_WORD = 0.5
 #: A line of at least so many words in which this share of words is between bars is a menu.
@@ -64,15 +66,10 @@ def _repeated_words(words: Column) -> Column:
             return F.array_sort(F.filter(marked, lambda i: i >= 0))
 
         last = lambda p: F.transform(p, lambda i, k: F.least(F.lit(8), F.coalesce(F.get(p, k + 1) - i, F.lit(8))))
-        return _once(_once(ordered, places), lambda p: F.aggregate(last(p), F.lit(0), lambda a, x: a + x))
+        return once(once(ordered, places), lambda p: F.aggregate(last(p), F.lit(0), lambda a, x: a + x))
 
     twice = lambda held: F.when(F.size(F.array_distinct(held)) < F.size(held), covered(held)).otherwise(0)
-    return F.when(F.size(words) >= 9, _once(hashes, twice)).otherwise(0)
-
-
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return F.when(F.size(words) >= 9, once(hashes, twice)).otherwise(0)
 
 
 def clean_lines(documents: DataFrame) -> DataFrame:

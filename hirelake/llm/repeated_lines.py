@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hirelake.llm.expressions import once
 from hirelake.llm.members import likely_members
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
@@ -36,7 +37,7 @@ def _windows(texts: DataFrame) -> DataFrame:
         F.filter(bare, lambda x: x["line"] != ""),
         lambda x: F.struct(F.xxhash64(x["line"]).alias("h"), x["i"].alias("i"), F.size(F.split(x["line"], " ")).alias("n")),
     )
-    held = texts.select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines")).where(F.size("lines") > 0)
+    held = texts.select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - LINES, F.lit(0)))
 
     def window(k: Column) -> Column:
@@ -80,11 +81,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     found = repeated_lines(documents).select(F.col("doc_id").alias("_of"), F.col("version").alias("_version"), F.col("lines").alias("_lines"))
     held = documents.withColumn("_text_version", F.xxhash64("text"))
     joined = held.join(found, (held.doc_id == found["_of"]) & (held["_text_version"] == found["_version"]), "left")
-    lines = _lines(F.col("text"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
-    pieces = joined.withColumn("_all", F.when(F.col("_lines").isNotNull(), lines)).withColumn("_left", F.when(F.col("_lines").isNotNull(), left))
-    kept = F.array_join(F.transform("_left", lambda i: F.get("_all", i)), "")
-    result = pieces.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
+
+    def without_marked(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "")
+
+    kept = once(_lines(F.col("text")), without_marked)
+    result = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept))
     if "n_chars" in documents.columns:
         chars = F.length("text").cast(documents.schema["n_chars"].dataType)
         result = result.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(chars))
