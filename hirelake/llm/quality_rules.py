@@ -97,7 +97,7 @@ def clean_lines(documents: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", _SPACE, "")).cast("long").alias("word_chars"),
         _held(F.col("text"), "#*$%&|<>").cast("long").alias("n_symbols"),
         F.filter("lines", lambda x: x["full"]).alias("full"),
-        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        once(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"),
         F.filter("lines", lambda x: ~x["full"] | ~line_fails(x["line"]))["line"].alias("good"),
     )
     steps = steps.withColumn("clean_text", F.array_join("good", "\n"))
@@ -131,7 +131,10 @@ def quality_rules(documents: DataFrame) -> DataFrame:
 
 def kept_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their columns, without their failing lines."""
-    kept = clean_lines(documents.withColumnRenamed("rules", "rules_before")).where("rules.kept")
+    judged = clean_lines(documents.withColumnRenamed("rules", "rules_before"))
+    # A plain filter would be pushed below the rules and work them out a second time.
+    passing = F.explode(F.filter(F.array("rules"), lambda r: r["kept"])).alias("rules")
+    kept = judged.select(*[F.col(f"`{c}`") for c in judged.columns if c != "rules"], passing)
     clean = kept.withColumn("text", F.col("rules.clean_text")).drop("rules").withColumnRenamed("rules_before", "rules")
     if "n_chars" in documents.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
