@@ -5,7 +5,8 @@ it. Pages of one host are made by few templates, so their streams are aligned
 one after the other into a union-free regular expression, the host's wrapper:
 what only some pages have becomes an optional group, what comes again and
 again a repeated group, and text that differs between pages a slot. The
-wrapper tells template from content; the content slots give a page's text.
+wrapper tells template from content: the slots that repeat, that only some
+pages have or whose text varies give a page's text.
 
 Streams are made equal by folding repeats before they meet, so a host brings
 as many streams to one task as it has templates, not pages; those of a large
@@ -19,6 +20,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -48,11 +50,14 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 #: An opening tag of these ends an open one of the same kind.
 _ALONE = frozenset("p li dt dd tr td th option".split())
 _ASIDE = frozenset("head title nav footer aside form button menu dialog header".split())
+#: Whole names of classes, ids and roles, without digits: "has-sidebar" is no sidebar.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_.-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|replies|cookies?|consent|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?"
-    r"|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_.-])",
+    r"ads?|advert\w*|ad-(?:banner|box|container|slot)|banner|breadcrumbs?|comments?|comments?-(?:area|list)|replies|cookies?|cookie-(?:banner|notice)|consent"
+    r"|complementary|contentinfo|(?:site-)?(?:footer|header)|masthead|(?:main-|site-)?(?:menu|nav\w*)|modal|newsletter|notices?|pagination|popup|promo\w*"
+    r"|related|related-(?:articles|posts)|share|share-buttons|sharing|sidebar|social|social-links|sponsor\w*|subscribe|toolbar|widget",
     re.I,
 )
+_ASIDE_SLOT = re.compile("!@?$")
 _MAIN = re.compile(r"(?:^|/)(?:article|main)(?:$|[/.])|\.(?:articleBody|main)(?:$|[/.])")
 
 
@@ -101,9 +106,12 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
                 if depth is not None and all(p[0] in _INLINE or p[0] == name for p in path[depth:]):
                     del path[depth:]
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(m["attributes"])) if m["attributes"] else ""
-            part = ".".join([name, *re.sub(r"\d+", "", names).split()])
-            heading = name == "header" and any(p[0] == "article" for p in path)
-            path.append((name, part, (name in _ASIDE and not heading) or bool(names and name not in ("html", "body") and _ASIDE_NAMES.search(names))))
+            words = re.sub(r"\d+", "", names).split()
+            marks = {word.strip("-_.").lower() for word in words if name not in ("html", "body", "main")}
+            aside = {mark for mark in marks if _ASIDE_NAMES.fullmatch(mark)} | ({name} & _ASIDE)
+            if any(p[0] in ("article", "main") for p in path):
+                aside.discard("header")  # it holds the article's title
+            path.append((name, ".".join([name, *words]), bool(aside)))
     end_block()
     return found
 
@@ -169,58 +177,69 @@ def infer_wrappers(streams: DataFrame) -> DataFrame:
     return parts.groupBy("host", "part").applyInPandas(_fold, kind).groupBy("host").applyInPandas(_fold, kind)
 
 
+def _texts(page: list[tuple[str, str]]) -> list[dict]:
+    """Each slot of a page that isn't aside, with a hash of all its text there."""
+    held: dict[str, list[str]] = {}
+    for slot, text in page:
+        if not _ASIDE_SLOT.search(slot):
+            held.setdefault(slot, []).append(text)
+    hashed = lambda lines: int.from_bytes(blake2b("\n".join(lines).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+    return [{"slot": slot, "text": hashed(lines)} for slot, lines in held.items()]
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())]))
+    hashes = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.int64())]))
     for batch in batches:
         pages = [blocks(page.as_py()) for page in batch.column("html")]
         columns = [batch.column(c) for c in ("page_id", "url", "host")]
         streams = pa.array([json.dumps(folded([slot for slot, _ in page])) for page in pages])
+        texts = pa.array([_texts(page) for page in pages], hashes)
         held = pa.array([[{"slot": slot, "text": text} for slot, text in page] for page in pages], kind)
-        yield pa.RecordBatch.from_arrays([*columns, streams, held], ["page_id", "url", "host", "stream", "blocks"])
+        yield pa.RecordBatch.from_arrays([*columns, streams, texts, held], ["page_id", "url", "host", "stream", "texts", "blocks"])
 
 
 def _slots(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The slots of each wrapper, each with whether it is repeated."""
+    """The slots of each wrapper, each with whether it is repeated and whether it is optional."""
     for part in rows:
-        found = [(host, slot, again) for host, stream in zip(part["host"], part["stream"], strict=True) for group, again, _ in json.loads(stream) for slot in group]
-        yield pd.DataFrame(found, columns=["host", "slot", "again"])
+        wrappers = zip(part["host"], part["stream"], strict=True)
+        found = [(host, slot, again, maybe) for host, stream in wrappers for group, again, maybe in json.loads(stream) for slot in group]
+        yield pd.DataFrame(found, columns=["host", "slot", "again", "maybe"])
 
 
 def content_slots(pages: DataFrame) -> DataFrame:
-    """(host, main, other): a host's slots inside its article, and its other content slots.
+    """(host, slots): the slots of a host's wrapper that hold content.
 
-    Other content is what isn't aside, isn't a repeated list of links, and
-    isn't the same text on every one of at least ``LEAST_PAGES`` pages.
+    A slot is the template's if every page has it with the same text, which
+    takes ``LEAST_PAGES`` pages of different content to tell. Slots that are
+    aside hold no content, nor do repeated links outside an article.
     """
-    seen = pages.select("host", F.explode("blocks").alias("b")).groupBy("host", "b.slot")
-    text = F.xxhash64("b.text")
-    seen = seen.agg(F.count("*").alias("n"), (F.min(text) == F.max(text)).alias("same"))
-    slots = infer_wrappers(pages).mapInPandas(_slots, "host string, slot string, again boolean")
-    slots = slots.groupBy("host", "slot").agg(F.max("again").alias("again")).join(seen, ["host", "slot"])
-    slots = slots.where(~F.col("slot").rlike("!@?$"))
-    main = F.col("slot").rlike(_MAIN.pattern)
-    other = ~(F.col("slot").endswith("@") & F.col("again")) & ~(F.col("same") & (F.col("n") >= LEAST_PAGES))
-    return slots.groupBy("host").agg(F.collect_set(F.when(main, F.col("slot"))).alias("main"), F.collect_set(F.when(other & ~main, F.col("slot"))).alias("other"))
+    seen = pages.select("host", "texts").distinct().select("host", F.explode("texts").alias("t")).groupBy("host", "t.slot")
+    seen = seen.agg(F.count("*").alias("n"), (F.min("t.text") == F.max("t.text")).alias("same"))
+    slots = infer_wrappers(pages).mapInPandas(_slots, "host string, slot string, again boolean, maybe boolean")
+    slots = slots.groupBy("host", "slot").agg(F.max("again").alias("again"), F.min("maybe").alias("maybe")).join(seen, ["host", "slot"])
+    template = F.col("same") & ~F.col("maybe") & (F.col("n") >= LEAST_PAGES)
+    links = F.col("slot").endswith("@") & F.col("again") & ~F.col("slot").rlike(_MAIN.pattern)
+    return slots.where(~template & ~links).groupBy("host").agg(F.collect_set("slot").alias("slots"))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
     """The main text of each page of ``pages`` (page_id, url, html).
 
     Returns one row per input row: page_id, url, text and n_chars. The text
-    has the blocks of the page's article, or of its other content slots if it
-    has no article, in page order and parted by line feeds; references are
-    decoded and white space inside a block is one space. A null or empty page
+    has the blocks of the page's content slots, in page order and parted by
+    line feeds; references are decoded and white space inside a block is one
+    space. A null or empty page
     has an empty text. Pages without a url, or with one that names no host,
     share a wrapper. Repeated rows are returned as often as they occur.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
-    columns = "page_id long, url string, host string, stream string, blocks array<struct<slot: string, text: string>>"
+    columns = "page_id long, url string, host string, stream string, "
+    columns += "texts array<struct<slot: string, text: long>>, blocks array<struct<slot: string, text: string>>"
     read = materialize(rows.mapInArrow(_read, columns), fresh_folder(pages.sparkSession, "pages"))
     joined = read.join(content_slots(read), "host", "left")
-    among = lambda slots: F.filter("blocks", lambda b: F.array_contains(slots, b["slot"]))
-    joined = joined.withColumn("article", among("main")).withColumn("rest", among("other"))
-    chosen = F.when(F.size("article") > 0, F.col("article")).otherwise(F.col("rest"))
+    chosen = F.filter("blocks", lambda b: F.array_contains("slots", b["slot"]))
     text = F.coalesce(F.array_join(F.transform(chosen, lambda b: b["text"]), "\n"), F.lit(""))
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
