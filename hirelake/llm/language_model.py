@@ -1,11 +1,15 @@
 """Score texts by the difference of two language models' cross-entropies.
 
 A target model learns from texts one wants more of, a background model from
-all texts. Both are n-gram models over one vocabulary, the bytes of UTF-8, so
-they can be compared on any text and language without unknown tokens. Their
-counts are gathered over all documents; hashing bounds the finished tables.
-A text that the target model finds easier than the background model does is
-close to the target.
+all texts. Both are n-gram models over the bytes of UTF-8, so they can be
+compared on any text and language without unknown tokens. A text that the
+target model finds easier than the background model does is close to the
+target.
+
+Every n-gram is counted exactly, in a table keyed by n-gram that grows with
+the texts. Documents are dealt into bundles; a bundle's distinct n-grams meet
+the table in a join, and the bundle is scored with the counts that come back.
+So no task and no driver ever holds the whole table.
 """
 
 from __future__ import annotations
@@ -14,68 +18,103 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.members import likely_members
-from hirelake.llm.words import mix, slices
+from hirelake.llm.words import slices
+from hirelake.sources.paths import fresh_folder
+from hirelake.sources.staging import materialize
 
+#: Bytes of the longest n-grams; up to 7 fit a 64-bit key.
 ORDER = 5
-#: Cells of each order's count table.
-CELLS = 1 << 20
+#: Bytes of text, about, that are scored together.
+BUNDLE_BYTES = 1 << 23
 #: How many imagined tokens the shorter context weighs in a probability.
 WEIGHT = 4.0
-
-_SHIFT = np.uint64(65 - CELLS.bit_length())
+SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("loss_target", pa.float64()), ("loss_background", pa.float64()), ("score", pa.float64())])
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the cells of the n-grams that end at each byte, and where these are whole.
+    """For each order, the keys of the n-grams that end at each byte, and where these are whole.
 
-    Where a text has too few bytes before one, its n-gram isn't whole.
+    A key is the n-gram read as a number with digits from 1 to 256, so no two
+    n-grams share one. Where a text has too few bytes before one, its n-gram
+    isn't whole.
     """
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    gram = np.zeros(len(data), np.uint64)
-    power = np.uint64(1)
+    gram = np.zeros(len(data), np.int64)
     for order in range(ORDER):
-        gram[order:] += (data[: len(data) - order].astype(np.uint64) + np.uint64(1)) * power
-        power *= np.uint64(257)
-        yield (mix(gram) >> _SHIFT).astype(np.int64), place >= order
+        gram[order:] += (data[: max(0, len(data) - order)].astype(np.int64) + 1) * 257**order
+        yield gram, place >= order
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((ORDER, CELLS), np.int64)
+    """(bundle, gram, n) of texts in bundles; a bundle's n-gram may come in several rows."""
+
+    def rows(bundle: int, parts: list) -> pa.RecordBatch:
+        keys, n = _merged(parts)
+        return pa.RecordBatch.from_pydict({"bundle": np.full(len(keys), bundle), "gram": keys, "n": n})
+
+    held, size, now = [], 0, None
+    for batch in batches:
+        bundles = batch.column("bundle").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(bundles)) + 1).tolist(), len(bundles)]
+        for first, end in zip(cuts, cuts[1:], strict=False):
+            if first == end:
+                continue
+            if held and (now != bundles[first] or size > BUNDLE_BYTES):
+                yield rows(now, held)
+                held, size = [], 0
+            now = bundles[first]
+            for _, _, data, offsets in slices(batch.column("text").slice(first, end - first)):
+                found = [np.unique(gram[whole], return_counts=True) for gram, whole in _grams(data, offsets)]
+                held.append(tuple(np.concatenate(x) for x in zip(*found, strict=True)))
+                size += len(data)
+    if held:
+        yield rows(now, held)
+
+
+def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each row the number of its bundle; the task's first row has a number of its own to count from."""
+    size, bundle = 0, None
     for batch in batches:
-        for _, _, data, offsets in slices(batch.column(0)):
-            for order, (cells, whole) in enumerate(_grams(data, offsets)):
-                total[order] += np.bincount(cells[whole], minlength=CELLS)
-    cells = np.flatnonzero(total)
-    yield pa.RecordBatch.from_pydict({"cell": cells.astype(np.int32), "n": total.ravel()[cells]})
-
-
-def counts(texts: DataFrame) -> np.ndarray:
-    """The n-gram counts of all texts (``ORDER`` x ``CELLS``): tasks count, Spark adds up."""
-    table = texts.select("text").mapInArrow(_count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(ORDER * CELLS)
-    total[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return total.reshape(ORDER, CELLS)
-
-
-def losses(data: np.ndarray, offsets: np.ndarray, models: list[np.ndarray]) -> list[np.ndarray]:
-    """Each model's loss in bits for every byte of some texts."""
-    shares = [np.full(len(data), 1 / 256) for _ in models]
-    before = [np.full(len(data), model[0].sum()) for model in models]
-    for order, (cells, whole) in enumerate(_grams(data, offsets)):
-        for k, model in enumerate(models):
-            found = model[order][cells]
-            if order:
-                context = np.concatenate([[0.0], before[k][:-1]])
-            else:
-                context = before[k]
-            share = (found + WEIGHT * shares[k]) / (np.maximum(context, found) + WEIGHT)
-            shares[k] = np.where(whole, share, shares[k])
-            before[k] = found
-    return [-np.log2(share) for share in shares]
+        first = batch.column("bundle").to_numpy()
+        if not len(first):
+            continue
+        bundle = int(first[0]) if bundle is None else bundle
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        ends = size + np.cumsum(lengths.astype(np.int64) + 1)
+        size = int(ends[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(bundle + ends // BUNDLE_BYTES), batch.column("doc_id"), batch.column("text")], ["bundle", "doc_id", "text"])
+
+
+def counts(texts: DataFrame) -> DataFrame:
+    """(bundle, gram, n): how often each bundle of ``texts`` (bundle, text) has each of its n-grams."""
+    return texts.select("bundle", "text").mapInArrow(_count, "bundle long, gram long, n long").groupBy("bundle", "gram").agg(F.sum("n").alias("n"))
+
+
+def losses(grams: np.ndarray, model: np.ndarray, total: float) -> np.ndarray:
+    """A model's loss in bits for the last byte of each n-gram.
+
+    ``grams`` are in order, so shorter ones come first, and have all their
+    prefixes and suffixes among them; ``model`` has their counts.
+    """
+    shares = np.zeros(len(grams))
+    ends = np.searchsorted(grams, [257**n for n in range(ORDER + 1)])
+    for n, (first, end) in enumerate(zip(ends, ends[1:], strict=False)):
+        own, found = grams[first:end], model[first:end]
+        shorter = shares[np.searchsorted(grams, own % 257**n)] if n else 1 / 256
+        context = model[np.searchsorted(grams, own // 257)] if n else total
+        shares[first:end] = (found + WEIGHT * shorter) / (np.maximum(context, found) + WEIGHT)
+    return -np.log2(shares)
 
 
 def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
@@ -88,32 +127,53 @@ def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
     or empty text has no tokens, no losses and a score of 0; with an empty
     target every token costs that model 8 bits.
     """
-    own, everything = counts(target), counts(documents)
-    everything *= own[0].sum() / max(1.0, everything[0].sum())
-    shared = documents.sparkSession.sparkContext.broadcast([m.astype(np.float32) for m in (own, everything)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        for batch in batches:
+    spark = documents.sparkSession
+    rows = documents.select(F.monotonically_increasing_id().alias("bundle"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    held = materialize(rows.mapInArrow(_bundled, "bundle long, doc_id long, text string"), fresh_folder(spark, "bundles"))
+    found = materialize(counts(held), fresh_folder(spark, "grams"))
+    everything = found.groupBy("gram").agg(F.sum("n").alias("background"))
+    own = counts(target.select(F.lit(0).cast("long").alias("bundle"), "text")).select("gram", F.col("n").alias("target"))
+    own = materialize(own, fresh_folder(spark, "target"))
+    size = lambda table, n: float(table.where(F.col("gram") <= 256).agg(F.sum(n)).first()[0] or 0)
+    totals = [size(own, "target"), size(found, "n")]
+    scale = totals[0] / max(1.0, totals[1])
+    model = everything.join(own, "gram", "left").select("gram", F.coalesce("target", F.lit(0)).alias("target"), "background")
+    known = found.select("bundle", "gram").join(model, "gram")
+
+    def run(texts: pa.Table, table: pa.Table) -> pa.Table:
+        grams = table["gram"].to_numpy()
+        order = np.argsort(grams)
+        grams = grams[order]
+        bits = [losses(grams, table["target"].to_numpy()[order].astype(float), totals[0])]
+        bits.append(losses(grams, table["background"].to_numpy()[order] * scale, totals[1] * scale))
+        parts = []
+        for batch in texts.select(["doc_id", "text"]).to_batches():
             for start, end, data, offsets in slices(batch.column("text")):
                 n = np.diff(offsets)
                 none = n == 0
                 means = []
-                for loss in losses(data, offsets, models):
-                    total = np.concatenate([[0.0], np.cumsum(loss)])
+                longest = np.zeros(len(data), np.int64)
+                for gram, whole in _grams(data, offsets):
+                    np.copyto(longest, gram, where=whole)
+                at = np.searchsorted(grams, longest)
+                for loss in bits:
+                    total = np.concatenate([[0.0], np.cumsum(loss[at])])
                     means.append((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(n, 1))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch.column("doc_id").slice(start, end - start),
-                        "n_tokens": n,
-                        "loss_target": pa.array(means[0], mask=none),
-                        "loss_background": pa.array(means[1], mask=none),
-                        "score": means[1] - means[0],
-                    }
+                parts.append(
+                    pa.RecordBatch.from_pydict(
+                        {
+                            "doc_id": batch.column("doc_id").slice(start, end - start),
+                            "n_tokens": n,
+                            "loss_target": pa.array(means[0], mask=none),
+                            "loss_background": pa.array(means[1], mask=none),
+                            "score": means[1] - means[0],
+                        }
+                    )
                 )
+        return pa.Table.from_batches(parts, SCORES)
 
     columns = "doc_id long, n_tokens long, loss_target double, loss_background double, score double"
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, columns)
+    return held.groupBy("bundle").cogroup(known.groupBy("bundle")).applyInArrow(run, columns)
 
 
 def score_likeness_table(spark: SparkSession, tables_dir: str) -> DataFrame:
