@@ -91,7 +91,9 @@ def _rate(steps: list[list[float]]) -> Column:
 def fit_rates(members: DataFrame, weights: list[float], keep_all: bool = False) -> list[list[float]]:
     """Gradient steps after which the rates of ``members`` (n_tokens, p) meet the target weights.
 
-    With ``keep_all`` the total grows until no domain with a weight has to lose tokens.
+    With ``keep_all`` every rate is 1 or more: the total follows the domain that
+    is furthest above its target, so that the others only ever gain, until a
+    step no longer brings the shares closer to their targets.
 
     The slope of a domain is divided by the domain's own tokens, so that small
     domains are met as soon as large ones.
@@ -99,13 +101,20 @@ def fit_rates(members: DataFrame, weights: list[float], keep_all: bool = False)
     sums = [F.sum(F.col("rate") * F.col("n_tokens") * F.col("p")[d]) for d in range(len(weights))]
     steps: list[list[float]] = []
     own: list[float] = []
+    closest = math.inf
     while len(steps) < STEPS:
         now = [x or 0.0 for x in members.select("n_tokens", "p", _rate(steps).alias("rate")).agg(*sums).first()]
         own = own or now
         total = sum(own)
         if keep_all:
-            total = max(o * sum(weights) / w for o, w in zip(own, weights, strict=True) if w)
+            total = max(x * sum(weights) / w for x, w in zip(now, weights, strict=True) if w)
         missed = [x - total * w / sum(weights) for x, w in zip(now, weights, strict=True)]
+        if keep_all:
+            missed = [min(0.0, m) for m in missed]
+            if -sum(missed) > 0.99 * closest * total:
+                steps.pop()
+                break
+            closest = -sum(missed) / total if total else 0.0
         if max(map(abs, missed)) <= TOLERANCE * total:
             break
         steps.append([m / o if o else 0.0 for m, o in zip(missed, own, strict=True)])
@@ -124,7 +133,8 @@ def mix(
     ``labelled`` (doc_id, domain) is what the classifier learns from;
     ``targets`` maps domains to weights (default: equal ones; a domain without
     a weight gets 0). The total number of tokens stays, or with ``keep_all``
-    grows so that scarce domains are repeated and none is thinned out. Returns one row per
+    grows so that scarce domains are repeated and every document is taken at
+    least once, also those of domains without a weight. Returns one row per
     input row: the columns ``carry`` (default: all), n_tokens, domains (the
     probability of each), rate (0 or more) and copies, a whole number that is
     the rate on average. Columns of these names are replaced.

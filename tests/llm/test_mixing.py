@@ -32,6 +32,18 @@ def test_unwanted_domains_get_nothing(spark):
     assert all(r.rate < 0.05 for r in rows if r.text.startswith("uno"))
 
 
+def test_keeping_all_thins_out_no_document(spark):
+    kinds = ["red green blue"] * 6 + ["uno dos tres"] * 2 + ["red uno green dos"] * 2
+    table = documents(spark, [f"{kinds[i % 10]} " * (5 + i % 4) for i in range(200)])
+    first = F.when(F.col("text").startswith("red green"), "colour").when(F.col("text").startswith("uno"), "number")
+    rows = mix(table, table.select("doc_id", first.alias("domain")), keep_all=True).collect()
+    assert all(r.rate >= 1 and r.copies >= 1 for r in rows)
+    assert shares(rows) == {"colour": pytest.approx(0.5, abs=0.002), "number": pytest.approx(0.5, abs=0.002)}
+    alike = documents(spark, ["red green blue"] * 20)
+    halves = alike.select("doc_id", F.when(F.col("doc_id") < 15, "a").otherwise("b").alias("domain"))
+    assert {r.rate for r in mix(alike, halves, keep_all=True).collect()} == {1.0}
+
+
 def test_odd_rows(spark):
     table = odd_documents(spark)
     labelled = table.select("doc_id", F.col("lang").alias("domain"))
