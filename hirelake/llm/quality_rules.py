@@ -20,6 +20,8 @@ LEAST_MENU_WORDS = 4
 MOST_BARS_PER_WORD = 0.25
 #: Exclamation marks to words from which a line is shouting.
 MOST_SHOUTS_PER_WORD = 0.5
+#: Share of a line's words in boilerplate phrases from which the line is boilerplate.
+LEAST_BOILERPLATE = 0.3
 #: Share of a document's words that its failing lines may hold.
 MOST_WORDS_LOST = 0.3
 BOILERPLATE = (
@@ -41,11 +43,13 @@ def _held(text: Column, letters: str) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line with words is menu, markup, shouting or boilerplate."""
     words = F.size(_words(line))
+    phrases = F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(1))
+    in_phrases = F.size(F.split(F.array_join(phrases, " "), " "))
     return (
         (_held(line, "#*$%&<>") >= MOST_SYMBOLS_PER_WORD * words)
         | ((words >= LEAST_MENU_WORDS) & (_held(line, "|") >= MOST_BARS_PER_WORD * words))
         | (_held(line, "!") >= MOST_SHOUTS_PER_WORD * words) & (words > 2)
-        | line.rlike(BOILERPLATE)
+        | line.rlike(BOILERPLATE) & (in_phrases >= LEAST_BOILERPLATE * words)
     )
 
 

@@ -55,6 +55,13 @@ def test_failing_lines_go_and_columns_stay(spark):
     assert [(r.doc_id, r.text, r.n_chars) for r in kept.collect()] == [(0, good, len(good))]
 
 
+def test_boilerplate_is_a_matter_of_share(spark):
+    article = " ".join([*words(random.Random(1), 60), "their privacy policy says", *words(random.Random(2), 60)])
+    notices = ["All rights reserved.", "See our terms of use and privacy policy here"]
+    kept = kept_documents(documents(spark, [article, "\n".join([article, *notices])]))
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: article, 1: article}
+
+
 def test_odd_rows(spark):
     rows = quality_rules(odd_documents(spark)).collect()
     assert len(rows) == 8 and not any(r.kept for r in rows if r.doc_id != 6)
