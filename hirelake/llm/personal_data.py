@@ -31,10 +31,22 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+#: Characters of an account number by country.
+_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _DIGIT = re.compile("[0-9]")
+_WORD = re.compile("[A-Za-z0-9]")
 
 #: Score without context words, and the words that raise it by 0.3.
 _EVIDENCE = {
@@ -98,10 +110,29 @@ def _numbers(text: str) -> Iterator[tuple[str, int, int]]:
                 yield "phone", *m.span()
 
 
-def _weaker(text: str) -> Iterator[tuple[str, int, int]]:
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that their checksum confirms.
+
+    Capitals and digits that follow a number look like more of it, so of the
+    ends of words the one that gives its country's length is tried first, then
+    the others from the last on.
+    """
+    last = 0
     for m in _IBAN.finditer(text):
-        if mod97(m[0]):
-            yield "iban", *m.span()
+        start, end = m.span(1)
+        if start < last:
+            continue
+        ends = [k for k in range(end, start, -1) if (k == end or text[k] == " ") and not _WORD.match(text, k)]
+        sizes = {k: k - start - text.count(" ", start, k) for k in ends}
+        ends.sort(key=lambda k: sizes[k] != _LENGTHS.get(text[start : start + 2]))
+        last = next((k for k in ends if sizes[k] >= 15 and mod97(text[start:k])), last)
+        if last > start:
+            yield start, last
+
+
+def _weaker(text: str) -> Iterator[tuple[str, int, int]]:
+    for at in _accounts(text):
+        yield "iban", *at
     for kind, pattern in (("ssn", _SSN), ("local_phone", _LOCAL_PHONE)):
         for m in pattern.finditer(text):
             yield kind, *m.span()

@@ -55,6 +55,13 @@ def test_nearby_words_decide_on_weak_spans():
     assert find("card 4111111111111111")[0].score > find("order 4111111111111111")[0].score
 
 
+def test_accounts_end_where_their_checksum_holds():
+    for number in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000"):
+        for after in (" BIC COBADEFFXXX", " I said", " 2024 A", ", thanks", ""):
+            assert [s[:3] for s in find(f"to {number}{after}")] == [("iban", 3, 3 + len(number))]
+    assert find("to DE89370400440532013000X") == []
+
+
 def test_counts_and_digests(spark):
     text = "é: ann@mail.example, 10.0.0.1 and +1 555 010 9999"
     row = personal_data(documents(spark, [text])).first()
