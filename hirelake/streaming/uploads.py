@@ -3,7 +3,7 @@
 Uploads land in an inbox folder as Parquet files of upload records
 (``upload_id, file_name, received_at, line_no, line``); every record of one
 upload must sit in one file, so an upload is never split across
-micro-batches. The file source takes each file once, whenever it arrives
+micro-batches. An upload without lines is one record without line_no and line. The file source takes each file once, whenever it arrives
 (a late upload included), and the query's checkpoint remembers which files
 were taken.
 
@@ -68,7 +68,7 @@ def process_batch(
     attempt = f"a{uuid.uuid4().hex}"
     part = f"batch_id={batch_id}/attempt={attempt}"
     files = batch.select("upload_id", "file_name", "received_at").dropDuplicates(["upload_id"])
-    lines = batch.select("upload_id", "line_no", "line")
+    lines = batch.select("upload_id", "line_no", "line").where("line_no is not null or line is not null")
     records_dir = f"{target}/records/{part}"
     records = uploads.checked_records(files, lines, block_size)
     records.write.partitionBy("table_name").parquet(records_dir)
