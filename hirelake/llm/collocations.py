@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.ranks import first_rows
-from hirelake.llm.tallies import Part, cut, lower, mark, marked, no_marks, tallied
+from hirelake.llm.tallies import Part, batches_of, cut, lower, mark, marked, no_marks, tallied
 from hirelake.llm.words import find_words, mix, slices
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
@@ -77,8 +77,7 @@ def _mined(least: int, most: int, known, shards: int):
         # A task's documents lie in one shard, and a repeated task reads the same ones.
         shard = TaskContext.get().partitionId() % shards
         for keys, sums, _ in tallied(parts(batches)):
-            columns = [np.full(len(keys), shard, np.int32), keys.view(np.int64), sums[0]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "key", "n"])
+            yield from batches_of({"shard": np.full(len(keys), shard, np.int32), "key": keys.view(np.int64), "n": sums[0]})
 
     return run
 
@@ -107,7 +106,7 @@ def _counted(known):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sums, labels in tallied(parts(batches)):
-            yield from labels.append_column("n", pa.array(sums[0])).combine_chunks().to_batches()
+            yield from batches_of({"n": sums[0]}, labels)
 
     return run
 

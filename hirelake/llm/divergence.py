@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.llm.ranks import first_rows
-from hirelake.llm.tallies import Part, cut, lower, mark, marked, tallied
+from hirelake.llm.tallies import Part, batches_of, cut, lower, mark, marked, tallied
 from hirelake.llm.words import find_words, mix, slices
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
@@ -72,7 +72,7 @@ def _counted_prefixes(size: int, before: int, kept):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sums, _ in tallied(parts(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums[0])], ["key", "documents"])
+            yield from batches_of({"key": keys.view(np.int64), "documents": sums[0]})
 
     return run
 
@@ -100,8 +100,7 @@ def _counted_terms(before: int, kept):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sums, labels in tallied(parts(batches)):
-            table = labels.append_column("documents", pa.array(sums[0])).append_column("n", pa.array(sums[1]))
-            yield from table.combine_chunks().to_batches()
+            yield from batches_of({"documents": sums[0], "n": sums[1]}, labels)
 
     return run
 

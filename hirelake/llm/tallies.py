@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Keys that a task holds before it hands their sums on.
-MOST_KEYS = 1 << 21
+MOST_KEYS = 1 << 20
+#: Rows that Spark takes from a task at once.
+_ROWS = 1 << 16
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -53,6 +55,13 @@ def tallied(parts: Iterator[Part], most: int = MOST_KEYS) -> Iterator[Part]:
         yield _added(held)
 
 
+def batches_of(columns: dict[str, np.ndarray], labels: pa.Table | None = None) -> Iterator[pa.RecordBatch]:
+    """Labels, if any, with further columns, in batches of bounded size."""
+    arrays = {name: pa.array(values) for name, values in columns.items()}
+    table = pa.table(arrays if labels is None else dict(zip(labels.column_names, labels.columns, strict=True)) | arrays)
+    yield from table.combine_chunks().to_batches(max_chunksize=_ROWS)
+
+
 def lower(data: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with A-Z in lower case."""
     return _LOWER[data]
