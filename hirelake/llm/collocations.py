@@ -97,8 +97,11 @@ def _counted(known):
                     np.diff(words.first)[None],
                     pa.table({"lang": names[start:end], "phrase": pa.array([""] * (end - start))}),
                 )
+                likely = None
                 for k in range(len(keys)):
-                    at = np.flatnonzero(whole[k] & marked(keys[k], marks))
+                    # A frequent phrase has frequent parts, so these are asked for first.
+                    likely = whole[k] & marked(keys[k], marks) & (likely[:-1] & likely[1:] if k else True)
+                    at = np.flatnonzero(likely)
                     _, first, n = np.unique(keys[k][at], return_index=True, return_counts=True)
                     at = at[first]
                     phrase = cut(text, words.starts[at], words.ends[at + k])

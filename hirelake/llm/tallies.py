@@ -79,9 +79,13 @@ def no_marks() -> np.ndarray:
 
 
 def mark(keys: DataFrame) -> np.ndarray:
-    """A bitmap of 8 MB, however many ``keys`` (one column of well-mixed 64-bit hashes) there are."""
-    words = keys.toDF("key").groupBy(F.expr("shiftrightunsigned(key, 44)").alias("word"))
-    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 38) & 63 as int)))").alias("bits")).toArrow()
+    """A bitmap of 8 MB, however many ``keys`` (one column of well-mixed 64-bit hashes) there are.
+
+    The first and the following 26 bits of a key name the two places that it marks.
+    """
+    places = keys.toDF("key").select(F.explode(F.expr("array(key, shiftleft(key, 26))")).alias("at"))
+    words = places.groupBy(F.expr("shiftrightunsigned(at, 44)").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(at, 38) & 63 as int)))").alias("bits")).toArrow()
     marks = no_marks()
     marks[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return marks
@@ -89,4 +93,8 @@ def mark(keys: DataFrame) -> np.ndarray:
 
 def marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Which keys may be among those of :func:`mark`."""
-    return (marks[keys >> np.uint64(44)] >> ((keys >> np.uint64(38)) & np.uint64(63))) & np.uint64(1) != 0
+
+    def held(at: np.ndarray) -> np.ndarray:
+        return (marks[at >> np.uint64(44)] >> ((at >> np.uint64(38)) & np.uint64(63))) & np.uint64(1) != 0
+
+    return held(keys) & held(keys << np.uint64(26))
