@@ -16,6 +16,11 @@ _FIELD = r',((?:"[^"]*"|[^,"]+|")*+)'
 # A field wholly enclosed in quotes, with only doubled quotes inside.
 _QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
+# One field of a CSV file after its leading comma: quoted if a quote is its
+# first character, with what follows the closing quote.
+_FILE_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_FILE_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
+
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return (CRLF files)."""
@@ -37,3 +42,17 @@ def split_fields(text: Column) -> Column:
     """The record's fields, in order, unquoted: ARRAY<STRING>, never empty."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
     return F.transform(raw, unquote)
+
+
+def split_file_fields(text: Column) -> Column:
+    """The fields of a record as CSV files quote them: ARRAY<STRING>, never empty.
+
+    Only a quote at a field's start opens quoting; text after the closing quote
+    stays part of the field, and any other quote is a character like others.
+    """
+
+    def value(field: Column) -> Column:
+        inner, rest = (F.regexp_extract(field, _FILE_QUOTED, i) for i in (1, 2))
+        return F.when(field.rlike(_FILE_QUOTED), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FILE_FIELD), F.lit(1)), value)

@@ -9,8 +9,9 @@ from hirelake.functions.records import json_record
 from hirelake.functions.text import month_text, year_text
 from hirelake.operators import aggregates, joins
 from hirelake.operators.ordering import with_position
-from hirelake.plans import reports
+from hirelake.plans import audit, reports, storage
 from hirelake.schemas import TABLE_NAMES
+from hirelake.sources.paths import fresh_folder
 from hirelake.sources.tables import read_table, register_tables
 
 # The year the single-year reports run for unless told otherwise.
@@ -196,3 +197,16 @@ def table_scan(spark: SparkSession, tables_dir: str, table: str = "hired_employe
     """A stored table read by name, every row as stored."""
     _tables(spark, tables_dir)
     return read_table(spark, table)
+
+
+def report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the hires that the two reports leave out or count more than once."""
+    return audit.report_audit(*_tables(spark, tables_dir))
+
+
+def hires_by_quarter_sorted_storage(
+    spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, row_group_rows: int = 10_000
+) -> DataFrame:
+    """What a year's quarter report reads of unsorted and of sorted hires."""
+    folder = fresh_folder(spark, "storage")
+    return storage.compare_storage(*_tables(spark, tables_dir), year, folder, row_group_rows)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import dates
 from hirelake.jobs.reports import DEFAULT_YEAR
-from hirelake.plans import ingest, reports, uploads
+from hirelake.plans import ingest, merge, reports, uploads
 from hirelake.schemas import TABLE_NAMES
 from hirelake.sources.logs import write_insert_errors, write_reject_lines
 from hirelake.sources.paths import fresh_folder, fresh_name
 from hirelake.sources.staging import materialize
 from hirelake.sources.tables import append_rows as append
-from hirelake.sources.tables import copy_tables, read_table, register_tables
+from hirelake.sources.tables import copy_tables, link_tables, read_table, register_tables
 
 UPLOAD_INPUTS = ("upload_files", "upload_lines")
 
@@ -169,3 +169,18 @@ def upload_then_report(spark: SparkSession, tables_dir: str, year: int = DEFAULT
         read_table(spark, "departments", database),
         year,
     )
+
+
+def merge_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hires after every uploaded hire has replaced earlier records of its id."""
+    files, lines = _inputs(spark, tables_dir)
+    work, database = fresh_folder(spark, "merge"), fresh_name("merge")
+    link_tables(spark, tables_dir, [merge.HIRES], database, f"{work}/tables")
+    routed = uploads.route_files(files, keep=("received_at",)).where(F.col("table_name") == merge.HIRES)
+    merge.merge_hires(spark, uploads.checked_records(routed, lines), f"{work}/tables", database)
+    return read_table(spark, merge.HIRES, database)
+
+
+def repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier upload line for line."""
+    return merge.repeated_uploads(*_inputs(spark, tables_dir))

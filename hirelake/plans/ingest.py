@@ -7,9 +7,12 @@ logs are written before the appends, and the status is returned last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.csv import split_fields
 from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE
 from hirelake.plans import uploads
 from hirelake.schemas import TABLE_NAMES
@@ -33,13 +36,14 @@ def load_uploads(
     database: str | None = None,
     on_invalid: str = "reject_file",
     block_size: int = DEFAULT_BLOCK_SIZE,
+    split: Callable[[Column], Column] = split_fields,
 ) -> DataFrame:
     """Route, check and append the uploads; return one status row per upload.
 
     ``files`` has upload_id, file_name, received_at; ``lines`` has upload_id,
     line_no, line. Every table a routed file targets must exist. Logs go
     below ``<work_dir>/logs``. The returned status is read back from
-    ``<work_dir>/status``.
+    ``<work_dir>/status``. ``split`` parts a record into its fields.
     """
     routed = uploads.route_files(files).filter(F.col("status") == "ok")
     # At most one row per table name.
@@ -47,7 +51,7 @@ def load_uploads(
     targets = [t for t in TABLE_NAMES if t in routed_tables]
     require_tables(spark, database, targets)
     work = work_dir.rstrip("/")
-    records = uploads.checked_records(files, lines, block_size)
+    records = uploads.checked_records(files, lines, block_size, split)
     # One folder per target table: each append below reads only its own.
     checked = materialize(records, f"{work}/records", partition_by="table_name")
     write_insert_errors(uploads.insert_errors(checked), f"{work}/logs")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import backup_folder_name
 from hirelake.schemas import AVRO_FORMAT, TABLE_NAMES
+from hirelake.sources.filesystem import hadoop_path, rename
 from hirelake.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -42,19 +43,6 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
-def _path(spark: SparkSession, name: str):
-    """A Hadoop path and its file system, for renames Spark's writers don't offer."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-
-def _rename(spark: SparkSession, source: str, target: str) -> None:
-    (here, fs), (there, _) = _path(spark, source), _path(spark, target)
-    fs.mkdirs(there.getParent())
-    if not fs.rename(here, there):
-        raise OSError(f"{source} could not be renamed to {target}")
-
-
 def write_snapshot(df: DataFrame, root: str, path: str) -> int:
     """Make ``df`` the snapshot ``<root>/<path>``; returns its rows.
 
@@ -64,22 +52,22 @@ def write_snapshot(df: DataFrame, root: str, path: str) -> int:
     spark, root, run = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex[:12]
     counted = Observation()
     write_avro(df.observe(counted, F.count(F.lit(1)).alias("n")), f"{root}/unfinished/{run}/{path}")
-    here, fs = _path(spark, f"{root}/{path}")
+    here, fs = hadoop_path(spark, f"{root}/{path}")
     before = fs.exists(here)
     if before:
-        _rename(spark, f"{root}/{path}", f"{root}/replaced/{run}/{path}")
+        rename(spark, f"{root}/{path}", f"{root}/replaced/{run}/{path}")
     try:
-        _rename(spark, f"{root}/unfinished/{run}/{path}", f"{root}/{path}")
+        rename(spark, f"{root}/unfinished/{run}/{path}", f"{root}/{path}")
     except Exception:
         if before:
-            _rename(spark, f"{root}/replaced/{run}/{path}", f"{root}/{path}")
+            rename(spark, f"{root}/replaced/{run}/{path}", f"{root}/{path}")
         raise
     return counted.get["n"]
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """A snapshot folder's rows; raises if its write never finished."""
-    marker, fs = _path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    marker, fs = hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
     if not fs.exists(marker):
         raise FileNotFoundError(f"{path} holds no finished snapshot")
     return read_avro(spark, path)

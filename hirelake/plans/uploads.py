@@ -19,6 +19,8 @@ a whole file in one place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +91,10 @@ def row_ordinals(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
 
 
 def parse_records(
-    files: DataFrame, lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
+    files: DataFrame,
+    lines: DataFrame,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    split: Callable[[Column], Column] = split_fields,
 ) -> DataFrame:
     """The records of every routable upload, fields as text.
 
@@ -103,8 +108,8 @@ def parse_records(
     routed = route_files(files, keep=("received_at",)).filter(F.col("status") == "ok").drop("status")
     kept = kept_lines(lines).join(routed, "upload_id")
     numbered = with_ordinal(kept, block_size=block_size)
-    split = with_column_once(numbered, "fields", split_fields(F.col("text"))).drop("text")
-    return split.withColumn("n_fields", F.size("fields"))
+    parsed = with_column_once(numbered, "fields", split(F.col("text"))).drop("text")
+    return parsed.withColumn("n_fields", F.size("fields"))
 
 
 def normalize_missing(records: DataFrame) -> DataFrame:
@@ -154,21 +159,27 @@ def classify(records: DataFrame) -> DataFrame:
 
 
 def checked_records(
-    files: DataFrame, lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
+    files: DataFrame,
+    lines: DataFrame,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    split: Callable[[Column], Column] = split_fields,
 ) -> DataFrame:
     """Parsed, normalized and classified records of every routable upload."""
-    return classify(normalize_missing(parse_records(files, lines, block_size)))
+    return classify(normalize_missing(parse_records(files, lines, block_size, split)))
+
+
+def typed_columns(table: str) -> dict[str, Column]:
+    """The table's columns from a record's ``values``: strings as parsed, integers by the rule."""
+    values, ints = F.col("values"), int_cols(table)
+    cells = ((f, F.get(values, i)) for i, f in enumerate(STORED_TABLES[table].fields))
+    return {f.name: (upload_integer(v) if f.name in ints else v).cast(f.dataType) for f, v in cells}
 
 
 def typed_rows(checked: DataFrame, table: str) -> DataFrame:
-    """The table's rows from its records: strings as parsed, integers by the rule."""
-    values = F.col("values")
-    ints = int_cols(table)
-    cols = []
-    for i, f in enumerate(STORED_TABLES[table].fields):
-        v = F.get(values, i)
-        cols.append((upload_integer(v) if f.name in ints else v).cast(f.dataType).alias(f.name))
-    return checked.filter(F.col("table_name") == table).select(*cols)
+    """The table's rows from its records."""
+    return checked.filter(F.col("table_name") == table).select(
+        *[c.alias(name) for name, c in typed_columns(table).items()]
+    )
 
 
 def insertable(
