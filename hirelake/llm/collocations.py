@@ -29,9 +29,8 @@ from hirelake.sources.staging import materialize
 
 #: Words of the longest phrase.
 MOST_WORDS = 4
-#: Sizes of phrases that one pass over the documents mines, given the passes before it.
-LEVELS = ((1, 1), (2, 2), (3, MOST_WORDS))
-SHARDS = 4
+#: Parts that are mined on their own; with fewer of them, fewer phrases are frequent in one but not in all.
+SHARDS = 2
 
 _BLANKS = b" \t"
 _MARKS = b".,;:!?\n\x0b\x0c\r"
@@ -54,8 +53,8 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray):
     return words, row, keys, whole
 
 
-def _mined(least: int, most: int, known, shards: int):
-    """(shard, key, n) for phrases of ``least`` to ``most`` words whose parts are known to be frequent."""
+def _mined(size: int, known, shards: int):
+    """(shard, key, n) for phrases of ``size`` words whose parts are known to be frequent."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         marks = known.value
@@ -63,15 +62,14 @@ def _mined(least: int, most: int, known, shards: int):
             languages = batch["language"].to_numpy().view(np.uint64)
             for start, end, data, offsets in slices(batch["text"]):
                 _, _, keys, whole = _phrases(data, offsets, languages[start:end])
-                likely = whole[0] if least == 1 else None
-                for k in range(max(least - 2, 0), min(most, len(keys))):
-                    if k == least - 2:  # the longest phrases that are already mined
-                        likely = whole[k] & marked(keys[k], marks)
-                        continue
-                    if k:
-                        likely = whole[k] & likely[:-1] & likely[1:]
-                    found = keys[k][likely]
-                    yield found, np.ones((1, len(found)), np.int64), None
+                if len(keys) < size:
+                    continue
+                likely = whole[size - 1]
+                if size > 1:
+                    frequent = marked(keys[size - 2], marks)
+                    likely = likely & frequent[:-1] & frequent[1:]
+                found = keys[size - 1][likely]
+                yield found, np.ones((1, len(found)), np.int64), None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task's documents lie in one shard, and a repeated task reads the same ones.
@@ -124,9 +122,9 @@ def phrase_counts(documents: DataFrame, support: int = 30, shards: int = SHARDS)
     lang = F.coalesce(F.col("lang"), F.lit("und"))
     texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
     known = no_marks()
-    for least, most in LEVELS:
+    for size in range(1, MOST_WORDS + 1):
         shared = spark.sparkContext.broadcast(known)
-        mined = texts.mapInArrow(_mined(least, most, shared, shards), "shard int, key long, n long")
+        mined = texts.mapInArrow(_mined(size, shared, shards), "shard int, key long, n long")
         frequent = mined.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards))
         known = known | mark(frequent.select("key"))
     shared = spark.sparkContext.broadcast(known)
