@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hirelake.plans import snapshots
+from hirelake.plans import snapshots, unify
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES
 from hirelake.sources.paths import fresh_folder, fresh_name
 from hirelake.sources.tables import (
@@ -133,3 +133,10 @@ def create_or_replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         for i, f in enumerate(created.schema.fields, start=1):
             rows.append((table, i, f.name, f.dataType.simpleString().upper(), count))
     return spark.createDataFrame(rows, TABLE_COLUMNS)
+
+
+def unify_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored hires after departments and jobs have one row per id and name."""
+    work, database = _linked(spark, tables_dir, "unify")
+    unify.unify_dimensions(spark, f"{work}/tables", database)
+    return read_table(spark, "hired_employees", database)

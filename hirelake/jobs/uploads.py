@@ -8,18 +8,20 @@ originals are unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
 from hirelake.jobs.reports import DEFAULT_YEAR
-from hirelake.plans import ingest, merge, reports, uploads
+from hirelake.plans import ingest, merge, rebuild, rejects, reports, uploads
 from hirelake.schemas import TABLE_NAMES
 from hirelake.sources.logs import write_insert_errors, write_reject_lines
 from hirelake.sources.paths import fresh_folder, fresh_name
 from hirelake.sources.staging import materialize
 from hirelake.sources.tables import append_rows as append
-from hirelake.sources.tables import copy_tables, link_tables, read_table, register_tables
+from hirelake.sources.tables import copy_tables, create_database, link_tables, read_table, register_tables
 
 UPLOAD_INPUTS = ("upload_files", "upload_lines")
 
@@ -184,3 +186,21 @@ def merge_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads that repeat an earlier upload line for line."""
     return merge.repeated_uploads(*_inputs(spark, tables_dir))
+
+
+def follow_up_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded hires that were not inserted, why, and the later upload that delivered them."""
+    files, lines = _inputs(spark, tables_dir)
+    checked = uploads.checked_records(files, lines).where(F.col("table_name") == merge.HIRES)
+    return rejects.follow_up_rejects(materialize(checked, fresh_folder(spark, "follow-up")))
+
+
+def rebuild_tables(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """The stored hires as they stood at a moment, rebuilt with the other tables from files alone."""
+    files, lines = _inputs(spark, tables_dir)
+    work, database = fresh_folder(spark, "rebuild"), fresh_name("rebuild")
+    create_database(spark, database, f"{work}/{database}.db")
+    checked = materialize(uploads.checked_records(files, lines), f"{work}/records", partition_by="table_name")
+    landing = (spark.read.parquet(f"{tables_dir}/landing_{kind}.parquet") for kind in ("lines", "schemas"))
+    rebuild.rebuild_tables(spark, checked, *landing, f"{work}/tables", database, at)
+    return read_table(spark, merge.HIRES, database)

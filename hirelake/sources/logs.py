@@ -2,9 +2,10 @@
 
 * Insert errors: JSON lines of ``(file, index, errors)``, one folder per
   upload below ``failed_rows/file=<file name>/upload_id=<id>/``.
-* Incomplete rows: text lines ``Row <i>: {...}`` in record order, one folder
-  per upload named ``<file name>-dataframe_log-<yyyy-MM-dd_HH-mm-ss>.txt``
-  after the upload's arrival time.
+* Incomplete rows: text lines ``Row <i>: {...}`` in record order, in
+  ``failed_rows/<file name>-dataframe_log-<yyyy-MM-dd_HH-mm-ss>.txt``, named
+  after the upload's arrival time. Each log is a folder of text files whose names
+  start with the upload's id, which keeps uploads of one name and second apart.
 
 Nothing is written for an upload without such records. Both writers keep
 the rows spread over tasks: a large upload's log is several part files in
@@ -13,10 +14,13 @@ one folder, not one task's output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import log_stamp
+from hirelake.sources.filesystem import list_files, rename
 
 
 def write_insert_errors(errors: DataFrame, log_root: str, mode: str = "append") -> None:
@@ -34,8 +38,13 @@ def reject_log_name(file_name, received_at) -> F.Column:
     return F.concat(file_name, F.lit("-dataframe_log-"), log_stamp(received_at), F.lit(".txt"))
 
 
-def write_reject_lines(rejects: DataFrame, log_root: str, mode: str = "append") -> None:
-    """Write each upload's incomplete-row lines, in ordinal order."""
+def write_reject_lines(rejects: DataFrame, log_root: str) -> None:
+    """Write each upload's incomplete-row lines, in ordinal order.
+
+    Spark names its output folders itself, so the logs are written beside their
+    place and each file moves to its log once all of them are complete.
+    """
+    spark, root = rejects.sparkSession, log_root.rstrip("/")
     named = rejects.select(
         reject_log_name(F.col("file_name"), F.col("received_at")).alias("log"),
         "upload_id",
@@ -45,9 +54,8 @@ def write_reject_lines(rejects: DataFrame, log_root: str, mode: str = "append")
     ordered = named.repartitionByRange("upload_id", "ordinal").sortWithinPartitions(
         "log", "upload_id", "ordinal"
     )
-    (
-        ordered.select("log", "upload_id", "line")
-        .write.mode(mode)
-        .partitionBy("log", "upload_id")
-        .text(f"{log_root.rstrip('/')}/failed_rows")
-    )
+    written = f"{root}/unfinished/{uuid.uuid4().hex[:12]}"
+    ordered.select("log", "upload_id", "line").write.partitionBy("log", "upload_id").text(written)
+    for file in list_files(spark, f"{written}/log=*/upload_id=*/part-*"):
+        log, upload, part = file.path.rsplit("/", 3)[1:]
+        rename(spark, file.path, f"{root}/failed_rows/{log.removeprefix('log=')}/{upload.removeprefix('upload_id=')}-{part}")

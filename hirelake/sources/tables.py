@@ -10,7 +10,7 @@ old rows readable and a reader never sees a half-written table.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,6 +36,12 @@ def read_table(spark: SparkSession, table: str, database: str | None = None) ->
     return spark.table(qualified(table, database))
 
 
+def table_location(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """The folder that holds a stored table now."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(table, database)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
@@ -115,6 +121,7 @@ def replace_table(
     root: str,
     database: str | None = None,
     count: bool = True,
+    before_switch: Callable[[str], None] | None = None,
 ) -> int | None:
     """Replace all rows of a table with ``rows``, creating it when missing.
 
@@ -125,6 +132,8 @@ def replace_table(
     Rows are sorted within each written file by the table's sort column, if
     it has one (a local sort: no shuffle). Returns the number of rows now
     stored, or None with ``count=False`` (which saves a pass over them).
+    ``before_switch`` is told the new folder once it is complete, before the
+    table moves to it.
     """
     name = qualified(table, database)
     location = _version_dir(root, table)
@@ -133,6 +142,8 @@ def replace_table(
         rows = rows.sortWithinPartitions(sort_col)
     rows.write.mode("errorifexists").parquet(location)
     written = spark.read.parquet(location)
+    if before_switch:
+        before_switch(location)
     if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == written.schema.simpleString():
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     else:

@@ -20,13 +20,17 @@ folder, into new folders ``batch_id=<n>/attempt=<id>``:
 A micro-batch replayed after a failure has the same id and the same files.
 Readers take, for each batch id, one committed attempt only, so every
 upload's rows count exactly once, and nothing is ever overwritten or
-deleted. A stored table with the stream's rows is the table unioned with
-its ``appends`` (see ``table_with_appends``).
+deleted.
+
+``fold_appends`` moves what the stream has inserted into the stored tables
+themselves, exactly once. It rewrites a table, so it runs when that pays, such
+as once a day; until then ``table_with_appends`` reads both.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +41,9 @@ from hirelake.plans import uploads
 from hirelake.plans.ingest import require_tables
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES, UPLOAD_RECORDS
 from hirelake.sources.files import number_lines, raw_line_columns, stitch_records
+from hirelake.sources.filesystem import hadoop_path
 from hirelake.sources.logs import write_insert_errors, write_reject_lines
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, replace_table, table_location
 
 STATUS = T.StructType(
     [
@@ -53,6 +58,8 @@ STATUS = T.StructType(
     ]
 )
 
+FOLD = "number int, last_batch int, location string"
+
 
 def process_batch(
     batch: DataFrame,
@@ -172,23 +179,23 @@ def run_available(
 
 
 def _committed(spark: SparkSession, target: str) -> DataFrame | None:
-    """One committed attempt per batch id: (batch_id, attempt)."""
-    try:
-        commits = spark.read.parquet(f"{target}/commits")
-    except Exception:
+    """One committed attempt per batch id: (batch_id, attempt); None before the first."""
+    path, fs = hadoop_path(spark, f"{target}/commits")
+    if not fs.exists(path):
         return None
+    commits = spark.read.parquet(f"{target}/commits")
     return commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
-def _batches(spark: SparkSession, target: str, kind: str, schema: T.StructType) -> DataFrame:
-    """Rows of one output kind from the committed attempts only."""
+def _batches(spark: SparkSession, target: str, kind: str, schema: T.StructType, after: int = -1, until: int | None = None) -> DataFrame:
+    """Rows of one output kind from the committed attempts only, of the batches after..until."""
     target = target.rstrip("/")
     committed = _committed(spark, target)
     if committed is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(f"{target}/{kind}")
-    # One row per finished micro-batch: bounded by the number of batches.
-    return rows.join(F.broadcast(committed), ["batch_id", "attempt"]).drop("batch_id", "attempt")
+    wanted = (F.col("batch_id") > after) & (F.lit(True) if until is None else F.col("batch_id") <= until)
+    rows = spark.read.parquet(f"{target}/{kind}").where(wanted)
+    return rows.join(committed, ["batch_id", "attempt"]).drop("batch_id", "attempt")
 
 
 def status_rows(spark: SparkSession, target: str) -> DataFrame:
@@ -196,16 +203,65 @@ def status_rows(spark: SparkSession, target: str) -> DataFrame:
     return _batches(spark, target, "status", STATUS).select(*STATUS.fieldNames())
 
 
-def appended_rows(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """Rows the stream has inserted into ``table`` so far."""
+def appended_rows(spark: SparkSession, target: str, table: str, after: int = -1, until: int | None = None) -> DataFrame:
+    """Rows the stream has inserted into ``table`` so far, or in the batches after..until."""
     schema = STORED_TABLES[table]
-    rows = _batches(spark, target, f"appends/{table}", schema)
+    rows = _batches(spark, target, f"appends/{table}", schema, after, until)
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _folds(spark: SparkSession, target: str, table: str) -> list:
+    """The folds begun so far, oldest first: one short row each."""
+    path, fs = hadoop_path(spark, f"{target}/folds/{table}")
+    if not fs.exists(path):
+        return []
+    folds = spark.read.schema(FOLD).option("recursiveFileLookup", "true").parquet(f"{target}/folds/{table}")
+    return folds.orderBy("number").collect()
+
+
+def folded_until(spark: SparkSession, target: str, table: str, database: str | None = None) -> int:
+    """The last batch whose rows the stored table already holds, -1 for none.
+
+    A fold notes where the table was before it switches the table. While the
+    table is still there, that fold has not taken effect.
+    """
+    folds = _folds(spark, target.rstrip("/"), table)
+    while folds and folds[-1].location == table_location(spark, table, database):
+        folds.pop()
+    return folds[-1].last_batch if folds else -1
+
+
+def fold_appends(
+    spark: SparkSession, target: str, root: str, database: str | None = None, tables: Iterable[str] = TABLE_NAMES
+) -> None:
+    """Move the stream's inserted rows into the stored tables, each exactly once.
+
+    The stored rows and the new ones are written to a new folder below
+    ``root``, the fold is noted, and one switch of the table's location then
+    publishes it. A fold that stops anywhere before leaves the table as it was
+    and is made anew by the next call.
+    """
+    target = target.rstrip("/")
+    committed = _committed(spark, target)
+    last = committed.agg(F.max("batch_id")).first()[0] if committed is not None else None
+    for table in tables if last is not None else ():
+        done = folded_until(spark, target, table, database)
+        rows = appended_rows(spark, target, table, done, last)
+        if done >= last or rows.isEmpty():
+            continue
+        number, location = len(_folds(spark, target, table)), table_location(spark, table, database)
+
+        def note(_: str, fold=(number, int(last), location), table=table) -> None:
+            noted = spark.createDataFrame([fold], FOLD)
+            noted.coalesce(1).write.parquet(f"{target}/folds/{table}/{fold[0]}-{uuid.uuid4().hex[:12]}")
+
+        stored = read_table(spark, table, database).unionByName(rows)
+        replace_table(spark, table, stored, root, database, count=False, before_switch=note)
+
+
 def table_with_appends(
     spark: SparkSession, target: str, table: str, database: str | None = None
 ) -> DataFrame:
-    """The stored table together with the rows the stream has inserted into it."""
-    stored = read_table(spark, table, database)
-    return stored.unionByName(appended_rows(spark, target, table))
+    """The stored table together with the rows the stream has inserted but not folded into it."""
+    done = folded_until(spark, target, table, database)
+    return read_table(spark, table, database).unionByName(appended_rows(spark, target, table, done))

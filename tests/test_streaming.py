@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans import ingest
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES, UPLOAD_RECORDS
+from hirelake.sources import tables
 from hirelake.sources.paths import fresh_name
 from hirelake.sources.tables import create_database, read_table, replace_table
 from hirelake.streaming import uploads as stream
@@ -77,6 +79,46 @@ def test_stream_equals_batch_after_restart_and_replay(spark, scratch):
     assert stream.status_rows(spark, target).count() == 6
 
 
+def test_streamed_rows_fold_into_the_tables_once(spark, scratch, monkeypatch):
+    db = empty_tables(spark, scratch)
+    inbox, target, ckpt = f"{scratch}/inbox", f"{scratch}/target", f"{scratch}/ckpt"
+    names = lambda: sorted(r.name for r in read_table(spark, "hired_employees", db).collect())
+    stream.fold_appends(spark, target, f"{scratch}/t", db)
+    records(spark, [1]).write.parquet(f"{inbox}/a")
+    stream.run_available(spark, inbox, target, ckpt, db)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*args, **kwargs):
+        raise Stopped
+
+    # Stopped before anything is written, then between the note and the switch of the table.
+    for noted in (False, True, True):
+        with monkeypatch.context() as patch:
+            if noted:
+                real = tables.replace_table
+                patch.setattr(
+                    stream, "replace_table",
+                    lambda *a, before_switch, **k: real(*a, before_switch=lambda at: (before_switch(at), stop()), **k),
+                )
+            else:
+                patch.setattr(stream, "replace_table", stop)
+            with pytest.raises(Stopped):
+                stream.fold_appends(spark, target, f"{scratch}/t", db)
+        assert names() == []
+        assert stream.table_with_appends(spark, target, "hired_employees", db).count() == 2
+    for _ in range(2):
+        stream.fold_appends(spark, target, f"{scratch}/t", db)
+        assert names() == ["Ann", "Bo"]
+        assert stream.table_with_appends(spark, target, "hired_employees", db).count() == 2
+    records(spark, [4, 5]).coalesce(1).write.parquet(f"{inbox}/b")
+    stream.run_available(spark, inbox, target, ckpt, db)
+    assert stream.table_with_appends(spark, target, "hired_employees", db).count() == 5
+    stream.fold_appends(spark, target, f"{scratch}/t", db)
+    assert names() == ["Ann", "Ann", "Bo", "Bo", "Cy"]
+
+
 def test_stream_of_csv_files_equals_batch_of_the_folder(spark, scratch):
     import os
 
