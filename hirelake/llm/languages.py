@@ -8,7 +8,6 @@ fitted on a bounded sample of labelled texts and applied to every text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -31,7 +30,6 @@ UNKNOWN = "und"
 SAMPLE = 800
 FEATURES = 4096
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.full(256, 32, np.uint64)
 _FOLD[128:] = np.arange(128, 256)
 _FOLD[65:91] = _FOLD[97:123] = np.arange(97, 123)
@@ -153,7 +151,7 @@ def _identify(shared):
             texts = batch.column("text")
             for start, matrix in features(texts):
                 own = texts.slice(start, len(matrix))
-                readable = np.array([bool(_LETTER.search(t.as_py() or "")) for t in own]) & bool(model.families)
+                readable = np.array([any(map(str.isalpha, t.as_py() or "")) for t in own]) & bool(model.families)
                 languages, score = model.predict(matrix) if model.families else ([UNKNOWN] * len(own), np.zeros(len(own)))
                 yield pa.RecordBatch.from_pydict(
                     {

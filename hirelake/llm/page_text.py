@@ -5,8 +5,9 @@ it. Pages of one host are made by few templates, so their streams are aligned
 one after the other into a union-free regular expression, the host's wrapper:
 what only some pages have becomes an optional group, what comes again and
 again a repeated group, and text that differs between pages a slot. The
-wrapper tells template from content: the slots that repeat, that only some
-pages have or whose text varies give a page's text.
+wrapper tells template from content: the slots that only some pages have or
+whose text varies mark the region of the content, and all text in it is a
+page's text.
 
 Streams are made equal by folding repeats before they meet, so a host brings
 as many streams to one task as it has templates, not pages; those of a large
@@ -32,8 +33,6 @@ from hirelake.sources.staging import materialize
 
 #: Tasks that a host's streams are first folded in.
 PARTS = 16
-#: Pages of a host from which text that never changes counts as its template's.
-LEAST_PAGES = 5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -188,15 +187,22 @@ def _texts(page: list[tuple[str, str]]) -> list[dict]:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())]))
     hashes = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.int64())]))
     for batch in batches:
         pages = [blocks(page.as_py()) for page in batch.column("html")]
-        columns = [batch.column(c) for c in ("page_id", "url", "host")]
         streams = pa.array([json.dumps(folded([slot for slot, _ in page])) for page in pages])
         texts = pa.array([_texts(page) for page in pages], hashes)
-        held = pa.array([[{"slot": slot, "text": text} for slot, text in page] for page in pages], kind)
-        yield pa.RecordBatch.from_arrays([*columns, streams, texts, held], ["page_id", "url", "host", "stream", "texts", "blocks"])
+        yield pa.RecordBatch.from_arrays([batch.column("host"), streams, texts], ["host", "stream", "texts"])
+
+
+def _chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for page, slots in zip(batch.column("html"), batch.column("slots").to_pylist(), strict=True):
+            held = set(slots or ())
+            texts.append("\n".join(text for slot, text in blocks(page.as_py()) if slot in held))
+        columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text"])
 
 
 def _slots(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,17 +216,24 @@ def _slots(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def content_slots(pages: DataFrame) -> DataFrame:
     """(host, slots): the slots of a host's wrapper that hold content.
 
-    A slot is the template's if every page has it with the same text, which
-    takes ``LEAST_PAGES`` pages of different content to tell. Slots that are
-    aside hold no content, nor do repeated links outside an article.
+    The content lies in the smallest element around all slots that only some
+    pages have or whose text differs between pages. Slots outside it that are
+    the same everywhere are the template's; where no slot differs, none is.
+    Slots that are aside hold no content, nor do repeated links outside an article.
     """
-    seen = pages.select("host", "texts").distinct().select("host", F.explode("texts").alias("t")).groupBy("host", "t.slot")
-    seen = seen.agg(F.count("*").alias("n"), (F.min("t.text") == F.max("t.text")).alias("same"))
+    seen = pages.select("host", F.explode("texts").alias("t")).groupBy("host", "t.slot")
+    seen = seen.agg((F.min("t.text") == F.max("t.text")).alias("same"))
     slots = infer_wrappers(pages).mapInPandas(_slots, "host string, slot string, again boolean, maybe boolean")
     slots = slots.groupBy("host", "slot").agg(F.max("again").alias("again"), F.min("maybe").alias("maybe")).join(seen, ["host", "slot"])
-    template = F.col("same") & ~F.col("maybe") & (F.col("n") >= LEAST_PAGES)
     links = F.col("slot").endswith("@") & F.col("again") & ~F.col("slot").rlike(_MAIN.pattern)
-    return slots.where(~template & ~links).groupBy("host").agg(F.collect_set("slot").alias("slots"))
+    slots = slots.where(~links).withColumn("varies", ~F.col("same") | F.col("maybe"))
+    # What the first and the last of some paths share, all of them share.
+    ends = slots.where("varies").groupBy("host").agg(F.split(F.min("slot"), "/").alias("a"), F.split(F.max("slot"), "/").alias("b"))
+    steps = F.expr("sequence(0, least(size(a), size(b)) - 1)")
+    parted = F.array_position(F.transform(steps, lambda i: (F.get("a", i) == F.get("b", i)) & (i < F.least(F.size("a"), F.size("b")) - 1)), False)
+    region = ends.select("host", F.concat(F.array_join(F.slice("a", F.lit(1), parted - 1), "/"), F.when(parted > 1, "/").otherwise("")).alias("region"))
+    kept = F.col("varies") | F.col("region").isNull() | F.startswith("slot", "region")
+    return slots.join(region, "host", "left").where(kept).groupBy("host").agg(F.collect_set("slot").alias("slots"))
 
 
 def page_text(pages: DataFrame) -> DataFrame:
@@ -235,13 +248,13 @@ def page_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
-    columns = "page_id long, url string, host string, stream string, "
-    columns += "texts array<struct<slot: string, text: long>>, blocks array<struct<slot: string, text: string>>"
-    read = materialize(rows.mapInArrow(_read, columns), fresh_folder(pages.sparkSession, "pages"))
-    joined = read.join(content_slots(read), "host", "left")
-    chosen = F.filter("blocks", lambda b: F.array_contains("slots", b["slot"]))
-    text = F.coalesce(F.array_join(F.transform(chosen, lambda b: b["text"]), "\n"), F.lit(""))
-    return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    spark = pages.sparkSession
+    read = rows.select("host", "html").mapInArrow(_read, "host string, stream string, texts array<struct<slot: string, text: long>>")
+    read = materialize(read.distinct(), fresh_folder(spark, "pages"))
+    slots = materialize(content_slots(read), fresh_folder(spark, "slots"))
+    # The pages are read a second time, which costs less than to store all their blocks.
+    texts = rows.join(slots, "host", "left").select("page_id", "url", "html", "slots").mapInArrow(_chosen, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_text_table(spark: SparkSession, tables_dir: str) -> DataFrame:

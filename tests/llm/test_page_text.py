@@ -37,12 +37,19 @@ def test_wrapper_chooses_inside_articles_too(spark):
     page = """<body><div class="layout has-sidebar"><article><header class="article-header"><h1>Title {n}</h1></header>
 <p class=slogan>Read us daily</p><p>Text {n}</p>{more}</article></div><div class=summary>In short: {n}</div><div class=sidebar>Teaser {n}</div></body>"""
     rows = [(n, "http://e.example/x", page.format(n=n, more="<h2>Sources</h2>" * (n % 2))) for n in range(12)]
-    expected = {n: "\n".join([f"Title {n}", f"Text {n}", *["Sources"] * (n % 2), f"In short: {n}"]) for n in range(12)}
+    expected = {n: "\n".join([f"Title {n}", "Read us daily", f"Text {n}", *["Sources"] * (n % 2), f"In short: {n}"]) for n in range(12)}
     assert texts(page_text(pages(spark, rows))) == expected
     copies = [(n, "http://f.example/x", page.format(n=1, more="")) for n in range(9)]
     assert set(texts(page_text(pages(spark, copies))).values()) == {"Title 1\nRead us daily\nText 1\nIn short: 1"}
 
 
+def test_constant_text_of_an_article_stays(spark):
+    page = "<body><div>Our town</div><article><h1>Title {n}</h1><div class=meta><p>By Ann</p></div><p>Text {n}</p></article></body>"
+    sizes = {"g": 4, "h": 5, "i": 50}
+    rows = [(100 * k + n, f"http://{host}.example", page.format(n=n)) for k, (host, size) in enumerate(sizes.items()) for n in range(size)]
+    assert texts(page_text(pages(spark, rows))) == {i: f"Title {i % 100}\nBy Ann\nText {i % 100}" for i, *_ in rows}
+
+
 def test_streams_align_to_one_expression():
     first, second = folded(["h", "p", "p", "f"]), folded(["h", "d", "p", "f", "a", "b", "a", "b"])
     assert expression(align(first, second)) == "(h) (d)? (p)+ (f) (a b)+?"
