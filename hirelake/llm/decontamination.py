@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.expressions import set_aside
+
 #: Benchmark text of one automaton (its windows take some 30 bytes a character in each worker).
 MOST_CHARACTERS = 2_000_000
 
@@ -154,8 +156,9 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, size: int = 10) -
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, with their columns."""
+    documents, named_back = set_aside(documents, {"hits"})
     texts = mark_benchmark(documents, benchmark, size)
-    return texts.where(F.size("hits.words") == 0).select(*documents.columns)
+    return named_back(texts.where(F.size("hits.words") == 0).select(*documents.columns))
 
 
 def benchmark_hits_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.expressions import once
+from hirelake.llm.expressions import once, set_aside
 
 #: A line with this share of symbols to words, or more, is markup or noise.
 MOST_SYMBOLS_PER_WORD = 0.5
@@ -135,14 +135,15 @@ def quality_rules(documents: DataFrame) -> DataFrame:
 
 def kept_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their columns, without their failing lines."""
-    judged = clean_lines(documents.withColumnRenamed("rules", "rules_before"))
+    documents, named_back = set_aside(documents, {"rules"})
+    judged = clean_lines(documents)
     # A plain filter would be pushed below the rules and work them out a second time.
     passing = F.explode(F.filter(F.array("rules"), lambda r: r["kept"])).alias("rules")
     kept = judged.select(*[F.col(f"`{c}`") for c in judged.columns if c != "rules"], passing)
-    clean = kept.withColumn("text", F.col("rules.clean_text")).drop("rules").withColumnRenamed("rules_before", "rules")
+    clean = kept.withColumn("text", F.col("rules.clean_text")).drop("rules")
     if "n_chars" in documents.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return clean.select(*documents.columns)
+    return named_back(clean.select(*documents.columns))
 
 
 def quality_rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hirelake.llm.expressions import once
+from hirelake.llm.expressions import once, set_aside
 from hirelake.llm.members import likely_members
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
@@ -78,6 +78,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     do rows without a doc_id. Rows that share a doc_id count as one document:
     an equal copy of a row is no repeat of it.
     """
+    documents, named_back = set_aside(documents, {"_of", "_version", "_lines", "_text_version"})
     found = repeated_lines(documents).select(F.col("doc_id").alias("_of"), F.col("version").alias("_version"), F.col("lines").alias("_lines"))
     held = documents.withColumn("_text_version", F.xxhash64("text"))
     joined = held.join(found, (held.doc_id == found["_of"]) & (held["_text_version"] == found["_version"]), "left")
@@ -93,7 +94,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         result = result.withColumn("n_chars", F.when(F.col("_lines").isNull(), F.col("n_chars")).otherwise(chars))
     removed = F.coalesce(F.size("_lines"), F.lit(0)).cast("long")
     removed = F.when(F.col("_lines").isNull(), F.lit(0).cast("long")).otherwise(removed).alias("n_lines_removed")
-    return result.select(*[F.col(f"`{c}`") for c in documents.columns if c != "n_lines_removed"], removed)
+    return named_back(result.select(*[F.col(f"`{c}`") for c in documents.columns if c != "n_lines_removed"], removed))
 
 
 def without_repeats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
