@@ -6,10 +6,11 @@ compared on any text and language without unknown tokens. A text that the
 target model finds easier than the background model does is close to the
 target.
 
-Every n-gram is counted exactly, in a table keyed by n-gram that grows with
-the texts. Documents are dealt into bundles; a bundle's distinct n-grams meet
-the table in a join, and the bundle is scored with the counts that come back.
-So no task and no driver ever holds the whole table.
+Every n-gram is counted exactly, in a table that grows with the texts.
+Documents are dealt into bundles, and each bundle counts its distinct n-grams.
+These counts move twice: by n-gram, to be added up and to meet the target's,
+and back to their bundle, which is scored with the sums. So no task and no
+driver ever holds the whole table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hirelake.llm.members import likely_members
 from hirelake.llm.words import slices
@@ -97,8 +99,11 @@ def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def counts(texts: DataFrame) -> DataFrame:
-    """(bundle, gram, n): how often each bundle of ``texts`` (bundle, text) has each of its n-grams."""
-    return texts.select("bundle", "text").mapInArrow(_count, "bundle long, gram long, n long").groupBy("bundle", "gram").agg(F.sum("n").alias("n"))
+    """(bundle, gram, n): how often each bundle of ``texts`` (bundle, text) has each of its n-grams.
+
+    An n-gram of a bundle may come in several rows, whose n add up.
+    """
+    return texts.select("bundle", "text").mapInArrow(_count, "bundle long, gram long, n long")
 
 
 def losses(grams: np.ndarray, model: np.ndarray, total: float) -> np.ndarray:
@@ -130,15 +135,14 @@ def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     rows = documents.select(F.monotonically_increasing_id().alias("bundle"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     held = materialize(rows.mapInArrow(_bundled, "bundle long, doc_id long, text string"), fresh_folder(spark, "bundles"))
-    found = materialize(counts(held), fresh_folder(spark, "grams"))
-    everything = found.groupBy("gram").agg(F.sum("n").alias("background"))
-    own = counts(target.select(F.lit(0).cast("long").alias("bundle"), "text")).select("gram", F.col("n").alias("target"))
+    own = counts(target.select(F.lit(0).cast("long").alias("bundle"), "text")).groupBy("gram").agg(F.sum("n").alias("target"))
     own = materialize(own, fresh_folder(spark, "target"))
-    size = lambda table, n: float(table.where(F.col("gram") <= 256).agg(F.sum(n)).first()[0] or 0)
-    totals = [size(own, "target"), size(found, "n")]
+    totals = [float(own.where(F.col("gram") <= 256).agg(F.sum("target")).first()[0] or 0)]
+    totals.append(float(held.agg(F.sum(F.octet_length("text"))).first()[0] or 0))
     scale = totals[0] / max(1.0, totals[1])
-    model = everything.join(own, "gram", "left").select("gram", F.coalesce("target", F.lit(0)).alias("target"), "background")
-    known = found.select("bundle", "gram").join(model, "gram")
+    everywhere = F.sum("n").over(Window.partitionBy("gram"))
+    known = counts(held).select("bundle", "gram", everywhere.alias("background")).join(own, "gram", "left")
+    known = known.select("bundle", "gram", F.coalesce("target", F.lit(0)).alias("target"), "background")
 
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
         grams = table["gram"].to_numpy()
