@@ -75,6 +75,12 @@ class Words:
                 out[more] = mix(out[more] * _STEP + self.hashes[at[more] + k])
         return mix(out + length.astype(np.uint64)), first
 
+    def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of runs of words, each from word ``starts[i]`` up to, without, ``ends[i]``."""
+        total = np.zeros(len(self.hashes) + 1, np.uint64)
+        np.cumsum(self.hashes * _power("up", _STEP, len(self.hashes)), out=total[1:])
+        return mix((total[ends] - total[starts]) * _power("down", _BACK, len(self.hashes))[starts])
+
 
 def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE, alone: bytes = b"") -> Words:
     """The words of rows whose texts are ``data[offsets[i]:offsets[i + 1]]``.

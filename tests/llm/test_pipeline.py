@@ -27,7 +27,7 @@ def test_stages_keep_columns_that_bear_their_own_names(spark):
     text = " ".join(f"Word{i} and more." for i in range(30))
     rows = documents(spark, [text, None, "", text]).selectExpr("*", *[f"'{n}' as `{n}`" for n in names])
     benchmark = spark.createDataFrame([(1, "nothing of this")], "item_id long, text string")
-    for stage in (kept_documents, lambda d: without_repeats(d).drop("n_lines_removed"), lambda d: without_benchmark(d, benchmark)):
+    for stage in (kept_documents, lambda d: without_repeats(d).drop("n_chars_removed"), lambda d: without_benchmark(d, benchmark)):
         out = stage(rows)
         assert out.columns == rows.columns
         found = out.collect()
