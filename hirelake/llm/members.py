@@ -30,3 +30,12 @@ def likely_members(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
         .where(F.col("marks").bitwiseAND(_mark()) != 0)
         .select("row.*")
     )
+
+
+def split_by_members(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`likely_members` among ``rows``, and all other rows, which need no join."""
+    marks = keys.toDF("marked").groupBy(_word().alias("word")).agg(F.bit_or(_mark()).alias("marks"))
+    held = rows.select(F.struct("*").alias("row"), F.col(column).alias("marked"))
+    likely = F.coalesce(F.col("marks").bitwiseAND(_mark()) != 0, F.lit(False))
+    told = held.join(F.broadcast(marks), _word() == F.col("word"), "left").select("row", likely.alias("likely"))
+    return told.where("likely").select("row.*"), told.where("not likely").select("row.*")

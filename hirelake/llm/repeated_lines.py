@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hirelake.llm.expressions import once, set_aside
-from hirelake.llm.members import likely_members
+from hirelake.llm.members import likely_members, split_by_members
 from hirelake.llm.words import Words, find_words, slices
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
@@ -150,7 +150,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     documents, named_back = set_aside(documents, {"_of", "_version", "_spans", "_text_version", "_left"})
     found = repeated_passages(documents).select(F.col("doc_id").alias("_of"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
-    held = documents.withColumn("_text_version", F.xxhash64("text"))
+    found = materialize(found, fresh_folder(documents.sparkSession, "spans"))
+    # Only texts that may hold a repeat are moved to meet their spans.
+    held, others = split_by_members(documents, "doc_id", found.select(F.col("_of").cast(documents.schema["doc_id"].dataType)))
+    held = held.withColumn("_text_version", F.xxhash64("text"))
     joined = held.join(found, (held.doc_id == found["_of"]) & (held["_text_version"] == found["_version"]), "left")
     cut = F.col("_spans").isNotNull()
     result = joined.withColumn("_left", F.when(cut, _without(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
@@ -159,7 +162,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     if "n_chars" in documents.columns:
         chars = F.length("_left").cast(documents.schema["n_chars"].dataType)
         own["n_chars"] = F.when(cut, chars).otherwise(F.col("n_chars")).alias("n_chars")
-    return named_back(result.select(*[own.get(c, F.col(f"`{c}`")) for c in documents.columns if c != "n_chars_removed"], removed))
+    kept = [c for c in documents.columns if c != "n_chars_removed"]
+    result = result.select(*[own.get(c, F.col(f"`{c}`")) for c in kept], removed)
+    return named_back(result.unionByName(others.select(*[F.col(f"`{c}`") for c in kept], F.lit(0).cast("long").alias("n_chars_removed"))))
 
 
 def without_repeats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
