@@ -62,6 +62,32 @@ def test_boilerplate_is_a_matter_of_share(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {0: article, 1: article}
 
 
+def test_menus_of_one_link_a_line_go(spark):
+    article = " ".join([*words(random.Random(3), 60), "and so on."])
+    menu = ["Home", "Latest news", "", "Shop", "About us", "Help and contact"]
+    items = ["2 eggs", "100 g flour", "1 pinch of salt", "3 apples"]
+    verse = ["The rain it falls,", "the wind it blows,", "and no one calls,", "and no one knows."]
+    texts = ["\n".join([*menu, article]), "\n".join([article, *menu[:2], *items, *verse]), "\n".join(["three short words"] * 40)]
+    kept = {r.doc_id: r.text for r in kept_documents(documents(spark, texts)).collect()}
+    assert kept == {0: "\n" + article, 1: texts[1]}
+    lists = documents(spark, ["\n".join(f"link {a} {b}" for a in "abcdefg" for b in "hijklmn")])
+    (row,) = quality_rules(lists).collect()
+    assert not row.base_failed and not row.kept and row.clean_text == ""
+
+
+def test_lines_are_judged_by_marks_and_ends(spark):
+    article = " ".join([*words(random.Random(4), 150), "and so on."])
+    gone = [
+        "The council met on Monday to talk about the bridge ... Read more",
+        "© 2021 Example Press",
+        "12 comments",
+        "Home » Sports » Football » Results",
+    ]
+    stays = ["A heading without a full stop", "He paused ... and read more of it.", "We read 12 comments on it."]
+    table = documents(spark, ["\n".join([article, *gone]), "\n".join([article, *stays])])
+    assert {r.doc_id: r.text for r in kept_documents(table).collect()} == {0: article, 1: "\n".join([article, *stays])}
+
+
 def test_odd_rows(spark):
     rows = quality_rules(odd_documents(spark)).collect()
     assert len(rows) == 8 and not any(r.kept for r in rows if r.doc_id != 6)
