@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import log_stamp
-from hirelake.sources.filesystem import list_files, rename
+from hirelake.sources.filesystem import list_files, move_files
 
 
 def write_insert_errors(errors: DataFrame, log_root: str, mode: str = "append") -> None:
@@ -42,20 +42,21 @@ def write_reject_lines(rejects: DataFrame, log_root: str) -> None:
     """Write each upload's incomplete-row lines, in ordinal order.
 
     Spark names its output folders itself, so the logs are written beside their
-    place and each file moves to its log once all of them are complete.
+    place and each file moves to its log once all of them are complete. Opening
+    the files takes longer than writing the few lines of each, so they are dealt
+    to a fixed number of tasks, however small the logs are together.
     """
     spark, root = rejects.sparkSession, log_root.rstrip("/")
-    named = rejects.select(
-        reject_log_name(F.col("file_name"), F.col("received_at")).alias("log"),
-        "upload_id",
-        "ordinal",
-        "line",
-    )
-    ordered = named.repartitionByRange("upload_id", "ordinal").sortWithinPartitions(
-        "log", "upload_id", "ordinal"
-    )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    log = reject_log_name(F.col("file_name"), F.col("received_at"))
+    # One folder for each log and upload, as every folder takes time too.
+    named = rejects.select(F.concat_ws(",", log, "upload_id").alias("log"), "upload_id", "ordinal", "line")
+    ordered = named.repartitionByRange(tasks, "upload_id", "ordinal").sortWithinPartitions("log", "ordinal")
     written = f"{root}/unfinished/{uuid.uuid4().hex[:12]}"
-    ordered.select("log", "upload_id", "line").write.partitionBy("log", "upload_id").text(written)
-    for file in list_files(spark, f"{written}/log=*/upload_id=*/part-*"):
-        log, upload, part = file.path.rsplit("/", 3)[1:]
-        rename(spark, file.path, f"{root}/failed_rows/{log.removeprefix('log=')}/{upload.removeprefix('upload_id=')}-{part}")
+    ordered.select("log", "line").write.partitionBy("log").text(written)
+    moves = []
+    for file in list_files(spark, f"{written}/log=*/part-*"):
+        folder, part = file.path.rsplit("/", 2)[1:]
+        log, upload = folder.removeprefix("log=").rsplit(",", 1)
+        moves.append((file.path, f"{root}/failed_rows/{log}/{upload}-{part}"))
+    move_files(spark, moves)
