@@ -1,23 +1,22 @@
-"""Mine phrases whose words belong together, by counting partitions first (SON).
+"""Mine phrases whose words belong together, from short phrases to longer ones.
 
-A phrase that is found ``support`` times in all is found at least
-``support / shards`` times in one of the shards. So every shard of the
-documents is mined completely at that lower support, level by level: a phrase
-can only be frequent if the shorter phrases inside it are. The phrases that
-are frequent in any shard are then counted over all documents, exactly.
+A phrase can only be frequent if the shorter phrases inside it are. So each
+pass over the documents counts the phrases of one size whose parts have proved
+frequent, exactly, by 64-bit hashes. Only a bitmap of fixed size travels from
+pass to pass (see :mod:`hirelake.llm.tallies`).
 
-Spark spreads the counting of a shard over its tasks; between passes only a
-bitmap of fixed size travels (see :mod:`hirelake.llm.tallies`). Phrases are
-told apart by 64-bit hashes while they are counted.
+The text of a phrase is needed once, however many tasks find it. So the
+documents are dealt to shards by a hash of their text, every frequent phrase
+names one shard that holds it, and a last pass reads its text there alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ from hirelake.sources.staging import materialize
 
 #: Words of the longest phrase.
 MOST_WORDS = 4
-#: Parts that are mined on their own; with fewer of them, fewer phrases are frequent in one but not in all.
-SHARDS = 2
+#: Parts that the documents are dealt to; the more there are, the fewer documents give a phrase's text.
+SHARDS = 1 << 12
 
 _BLANKS = b" \t"
 _MARKS = b".,;:!?\n\x0b\x0c\r"
@@ -53,40 +52,42 @@ def _phrases(data: np.ndarray, offsets: np.ndarray, languages: np.ndarray):
     return words, row, keys, whole
 
 
-def _mined(size: int, known, shards: int):
+def _mined(size: int, known):
     """(shard, key, n) for phrases of ``size`` words whose parts are known to be frequent."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         marks = known.value
         for batch in batches:
-            languages = batch["language"].to_numpy().view(np.uint64)
+            languages, shards = batch["language"].to_numpy().view(np.uint64), batch["shard"].to_numpy()
             for start, end, data, offsets in slices(batch["text"]):
-                _, _, keys, whole = _phrases(data, offsets, languages[start:end])
+                _, row, keys, whole = _phrases(data, offsets, languages[start:end])
                 if len(keys) < size:
                     continue
                 likely = whole[size - 1]
                 if size > 1:
                     frequent = marked(keys[size - 2], marks)
                     likely = likely & frequent[:-1] & frequent[1:]
-                found = keys[size - 1][likely]
-                yield found, np.ones((1, len(found)), np.int64), None
+                at = np.flatnonzero(likely)
+                yield keys[size - 1][at], np.ones((1, len(at)), np.int64), pa.table({"shard": shards[start + row[at]]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task's documents lie in one shard, and a repeated task reads the same ones.
-        shard = TaskContext.get().partitionId() % shards
-        for keys, sums, _ in tallied(parts(batches)):
-            yield from batches_of({"shard": np.full(len(keys), shard, np.int32), "key": keys.view(np.int64), "n": sums[0]})
+        for keys, sums, shards in tallied(parts(batches)):
+            yield from batches_of({"key": keys.view(np.int64), "n": sums[0]}, shards)
 
     return run
 
 
-def _counted(known):
-    """(lang, phrase, n) for every phrase that may be known; the phrase '' counts all words."""
+def _named(known):
+    """(lang, phrase, key, n) for every phrase that may be known in its document's shard.
+
+    The phrase '' counts all words; n is 0 for the others.
+    """
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         marks = known.value
         for batch in batches:
             languages, names = batch["language"].to_numpy().view(np.uint64), batch["lang"]
+            shards = batch["shard"].to_numpy().astype(np.uint64)
             for start, end, data, offsets in slices(batch["text"]):
                 words, row, keys, whole = _phrases(data, offsets, languages[start:end])
                 text = lower(data)
@@ -95,19 +96,18 @@ def _counted(known):
                     np.diff(words.first)[None],
                     pa.table({"lang": names[start:end], "phrase": pa.array([""] * (end - start))}),
                 )
-                likely = None
+                places = shards[start + row]
+                places = places << np.uint64(52) ^ places << np.uint64(26)
                 for k in range(len(keys)):
-                    # A frequent phrase has frequent parts, so these are asked for first.
-                    likely = whole[k] & marked(keys[k], marks) & (likely[:-1] & likely[1:] if k else True)
-                    at = np.flatnonzero(likely)
-                    _, first, n = np.unique(keys[k][at], return_index=True, return_counts=True)
-                    at = at[first]
+                    at = np.flatnonzero(whole[k] & marked(keys[k] ^ places[: len(keys[k])], marks[k]))
+                    at = at[np.unique(keys[k][at], return_index=True)[1]]
                     phrase = cut(text, words.starts[at], words.ends[at + k])
-                    yield keys[k][at], n[None], pa.table({"lang": names.take(pa.array(start + row[at])), "phrase": phrase})
+                    labels = pa.table({"lang": names.take(pa.array(start + row[at])), "phrase": phrase})
+                    yield keys[k][at], np.zeros((1, len(at)), np.int64), labels
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sums, labels in tallied(parts(batches)):
-            yield from batches_of({"n": sums[0]}, labels)
+        for keys, sums, labels in tallied(parts(batches)):
+            yield from batches_of({"key": keys.view(np.int64), "n": sums[0]}, labels)
 
     return run
 
@@ -120,21 +120,23 @@ def phrase_counts(documents: DataFrame, support: int = 30, shards: int = SHARDS)
     """
     spark = documents.sparkSession
     lang = F.coalesce(F.col("lang"), F.lit("und"))
-    texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
-    known = no_marks()
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard")
+    texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), shard, "text")
+    folder, known, places, found = fresh_folder(spark, "frequent"), no_marks(), [], []
     for size in range(1, MOST_WORDS + 1):
-        shared = spark.sparkContext.broadcast(known)
-        mined = texts.mapInArrow(_mined(size, shared, shards), "shard int, key long, n long")
-        frequent = mined.groupBy("shard", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-support // shards))
-        known = known | mark(frequent.select("key"))
-    shared = spark.sparkContext.broadcast(known)
-    counted = texts.mapInArrow(_counted(shared), "lang string, phrase string, n long")
+        mined = texts.mapInArrow(_mined(size, spark.sparkContext.broadcast(known)), "shard int, key long, n long")
+        sums = mined.groupBy("key").agg(F.sum("n").alias("found"), F.min("shard").alias("shard"))
+        frequent = materialize(sums.where(F.col("found") >= support), f"{folder}/{size}")
+        known = mark(frequent.select("key"))
+        # The key, moved to another place of the bitmap by the shard.
+        places.append(mark(frequent.selectExpr("key ^ shiftleft(cast(shard as long), 52) ^ shiftleft(cast(shard as long), 26)")))
+        found.append(frequent.select("key", "found"))
+    named = texts.mapInArrow(_named(spark.sparkContext.broadcast(places)), "lang string, phrase string, key long, n long")
     # Words of a phrase may be parted by several blanks.
-    return (
-        counted.groupBy("lang", F.regexp_replace("phrase", "[ \t]+", " ").alias("phrase"))
-        .agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= support) | (F.col("phrase") == ""))
-    )
+    phrase = F.regexp_replace("phrase", "[ \t]+", " ").alias("phrase")
+    once = named.groupBy("key", "lang", phrase).agg(F.sum("n").alias("n"))
+    n = F.when(F.col("phrase") == "", F.col("n")).otherwise(F.col("found")).alias("n")
+    return once.join(reduce(DataFrame.union, found), "key", "left").select("lang", "phrase", n).where("n is not null")
 
 
 def collocations(

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from hirelake.llm import collocations
+from hirelake.llm.tallies import mark, no_marks
 from tests.llm.samples import documents, odd_documents, words
 
 
@@ -67,3 +70,15 @@ def test_odd_rows(spark):
     got = {tuple(r) for r in collocations.collocations(table).collect()}
     assert got == by_counting([tuple(r) for r in table.collect()], 30, 2000)
     assert collocations.collocations(table.limit(0)).count() == 0
+
+
+def test_the_text_of_a_phrase_is_read_in_one_shard(spark):
+    rows = [(f"in spite of {i}", "en", 7, i) for i in range(40)]  # one made-up text in each shard
+    table = spark.createDataFrame(rows, "text string, lang string, language long, shard int").repartition(8)
+    share = spark.sparkContext.broadcast
+    mined = table.mapInArrow(collocations._mined(1, share(no_marks())), "shard int, key long, n long")
+    found = mined.groupBy("key").agg(F.sum("n").alias("n"), F.min("shard").alias("shard")).where("n >= 30")
+    places = found.selectExpr("key ^ shiftleft(cast(shard as long), 52) ^ shiftleft(cast(shard as long), 26)")
+    known = share([mark(places), no_marks(), no_marks(), no_marks()])
+    named = table.mapInArrow(collocations._named(known), "lang string, phrase string, key long, n long")
+    assert sorted(r.phrase for r in named.where("phrase <> ''").collect()) == ["in", "of", "spite"]
