@@ -9,7 +9,7 @@ import os
 import pytest
 
 from hirelake.sources.filesystem import move_files
-from hirelake.sources.logs import write_reject_lines
+from hirelake.sources.logs import move_logs, write_reject_lines
 
 
 def test_small_logs_are_dealt_to_several_tasks(spark, scratch):
@@ -31,3 +31,21 @@ def test_files_never_replace_others(spark, scratch):
         move_files(spark, [(f"{scratch}/b", f"{scratch}/new/a")])
     with open(f"{scratch}/new/a", encoding="utf-8") as file:
         assert file.read() == "a"
+
+
+def test_tasks_put_logs_in_place_as_moves_do(spark, scratch):
+    # Made-up lines of three uploads.
+    at = dt.datetime(2023, 8, 1, 9, 5, 7)
+    log = "jobs.csv-dataframe_log-2023-08-01_09-05-07.txt"
+    rows = [(upload, "jobs.csv", i, f"Row {i}: é", at) for upload in range(3) for i in reversed(range(4))]
+    rejects = spark.createDataFrame(rows, "upload_id long, file_name string, ordinal long, line string, received_at timestamp")
+    write_reject_lines(rejects, f"{scratch}/tasks")
+    assert os.listdir(f"{scratch}/tasks") == ["failed_rows"]  # nothing is written elsewhere and moved
+    named = rejects.selectExpr(f"'{log}' AS log", "upload_id", "ordinal", "line").coalesce(1)
+    move_logs(spark, named, f"{scratch}/moves")
+    for way in ("tasks", "moves"):
+        found = {}
+        for path in sorted(glob.glob(f"{scratch}/{way}/failed_rows/{log}/*.txt")):
+            with open(path, encoding="utf-8") as file:
+                found.setdefault(os.path.basename(path).split("-")[0], []).extend(file.read().splitlines())
+        assert found == {str(upload): [f"Row {i}: é" for i in range(4)] for upload in range(3)}
