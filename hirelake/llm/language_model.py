@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from hirelake.llm.members import likely_members
 from hirelake.llm.words import slices
 from hirelake.sources.paths import fresh_folder
 from hirelake.sources.staging import materialize
@@ -85,17 +84,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row the number of its bundle; the task's first row has a number of its own to count from."""
+    """Give each row the number of its bundle, counted from the number of the task's first row."""
     size, bundle = 0, None
     for batch in batches:
-        first = batch.column("bundle").to_numpy()
-        if not len(first):
+        numbers = batch.column("number")
+        if not len(numbers):
             continue
-        bundle = int(first[0]) if bundle is None else bundle
+        bundle = numbers[0].as_py() if bundle is None else bundle
         lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         ends = size + np.cumsum(lengths.astype(np.int64) + 1)
         size = int(ends[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(bundle + ends // BUNDLE_BYTES), batch.column("doc_id"), batch.column("text")], ["bundle", "doc_id", "text"])
+        columns = [pa.array(bundle + ends // BUNDLE_BYTES), numbers, batch.column("doc_id"), batch.column("text")]
+        yield pa.RecordBatch.from_arrays(columns, ["bundle", "number", "doc_id", "text"])
+
+
+def member_rows(held: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``held`` (number, doc_id, text) whose doc_id is among ``members``, found without moving a text.
+
+    Only ids are joined. The numbers of the rows found go to every task as one
+    bit each, 64 to a word, so they take little even for many documents.
+    """
+    ids = members.select(F.col("doc_id").cast("long").alias("doc_id"))
+    word, mark = F.shiftright("number", 6), F.expr("shiftleft(1L, cast(number & 63 as int))")
+    found = held.select("number", "doc_id").join(ids, "doc_id", "left_semi")
+    marks = found.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    return held.join(F.broadcast(marks), word == F.col("word")).where(F.col("marks").bitwiseAND(mark) != 0).select(*held.columns)
 
 
 def counts(texts: DataFrame) -> DataFrame:
@@ -125,6 +138,9 @@ def losses(grams: np.ndarray, model: np.ndarray, total: float) -> np.ndarray:
 def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
     """Score how much closer each document is to the ``target`` texts than to all documents.
 
+    ``target`` has the texts in a column text, or only the doc_id of documents
+    whose texts to take; these are then read in place.
+
     The background counts are scaled to the target's size, so that neither
     model is surer for having seen more. Returns one row per input row: doc_id,
     n_tokens, loss_target and loss_background (bits per token) and score, the
@@ -133,8 +149,9 @@ def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
     target every token costs that model 8 bits.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.monotonically_increasing_id().alias("bundle"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    held = materialize(rows.mapInArrow(_bundled, "bundle long, doc_id long, text string"), fresh_folder(spark, "bundles"))
+    rows = documents.select(F.monotonically_increasing_id().alias("number"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    held = materialize(rows.mapInArrow(_bundled, "bundle long, number long, doc_id long, text string"), fresh_folder(spark, "bundles"))
+    target = target if "text" in target.columns else member_rows(held, target)
     own = counts(target.select(F.lit(0).cast("long").alias("bundle"), "text")).groupBy("gram").agg(F.sum("n").alias("target"))
     own = materialize(own, fresh_folder(spark, "target"))
     totals = [float(own.where(F.col("gram") <= 256).agg(F.sum("target")).first()[0] or 0)]
@@ -177,11 +194,11 @@ def score_likeness(documents: DataFrame, target: DataFrame) -> DataFrame:
         return pa.Table.from_batches(parts, SCORES)
 
     columns = "doc_id long, n_tokens long, loss_target double, loss_background double, score double"
-    return held.groupBy("bundle").cogroup(known.groupBy("bundle")).applyInArrow(run, columns)
+    return held.drop("number").groupBy("bundle").cogroup(known.groupBy("bundle")).applyInArrow(run, columns)
 
 
 def score_likeness_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all ``documents`` by their likeness to those that ``labels`` marks as good and not toxic."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
-    return score_likeness(documents, likely_members(documents, "doc_id", good).join(good, "doc_id", "left_semi"))
+    return score_likeness(documents, good)
