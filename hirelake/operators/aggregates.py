@@ -5,8 +5,9 @@ dimensions are joined: a hire count per (job_id, department_id, month)
 is at most ids x ids x months rows, so the joins and the name-level
 aggregate run on a few thousand rows whatever the size of the fact table,
 and the map-side partial aggregate absorbs hot keys before any shuffle.
-Summing the per-id counts over the joined dimension rows gives exactly the
-number of joined hires, repeated dimension ids included.
+A dimension row that is stored several times joins once and multiplies the
+count by its copies. So the sums are exactly the number of joined hires, and the
+work doesn't grow with the product of the copies of jobs and departments.
 """
 
 from __future__ import annotations
@@ -42,16 +43,24 @@ def month_counts_by_id(hires: DataFrame, keys: Sequence[str | Column] = ()) -> D
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def with_copies(dimension: DataFrame, name: str, copies: str) -> DataFrame:
+    """Each distinct (id, name) row of a dimension once, with its number of ``copies``."""
+    return dimension.groupBy("id", name).agg(F.count(F.lit(1)).alias(copies))
+
+
 def joined_month_counts(
     hires: DataFrame, jobs: DataFrame, departments: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per-id month counts joined to the dimensions: (keys..., job, department, month, n).
 
-    One row per matching (job row, department row) pair of each id-level
-    count; summing ``n`` over any grouping of names counts joined hires.
+    One row per matching pair of a distinct job and a distinct department row
+    of each id-level count; summing ``n`` over any grouping of names counts
+    joined hires.
     """
     pre = month_counts_by_id(hires, keys)
-    return join_departments(join_jobs(pre, jobs), departments)
+    joined = join_jobs(pre, with_copies(jobs, "job", "_jobs"), keep=["_jobs"])
+    joined = join_departments(joined, with_copies(departments, "department", "_departments"), keep=["_departments"])
+    return joined.withColumn("n", F.col("n") * F.col("_jobs") * F.col("_departments")).drop("_jobs", "_departments")
 
 
 def count_by_month(

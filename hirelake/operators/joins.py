@@ -10,23 +10,26 @@ No side is forced to broadcast without a size bound.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_departments(hires: DataFrame, departments: DataFrame) -> DataFrame:
+def join_departments(hires: DataFrame, departments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every (hire, departments row) pair with ``departments.id = department_id``.
 
     Null and unmatched ids drop out; a department id stored twice gives two
-    rows per hire. The department's name comes out as ``department``.
+    rows per hire. The department's name comes out as ``department``, beside
+    the columns to ``keep``.
     """
-    d = departments.select(F.col("id").alias("_dept_id"), "department")
+    d = departments.select(F.col("id").alias("_dept_id"), "department", *keep)
     return hires.join(d, hires["department_id"] == d["_dept_id"], "inner").drop("_dept_id")
 
 
-def join_jobs(hires: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Every (hire, jobs row) pair with ``jobs.id = job_id``."""
-    j = jobs.select(F.col("id").alias("_job_id"), "job")
+def join_jobs(hires: DataFrame, jobs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every (hire, jobs row) pair with ``jobs.id = job_id``, with the job's name and the columns to ``keep``."""
+    j = jobs.select(F.col("id").alias("_job_id"), "job", *keep)
     return hires.join(j, hires["job_id"] == j["_job_id"], "inner").drop("_job_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators.aggregates import joined_month_counts
 from hirelake.operators.ordering import with_position
 from hirelake.plans import reports
 
@@ -80,6 +81,16 @@ def test_names_merge_and_dimension_repeats(spark):
     assert reports.departments_above_mean(h, d, 2021).count() == 0
 
 
+def test_copies_of_dimension_rows_multiply_counts_not_rows(spark):
+    # Made-up rows: as many uploads of the same job and department leave them.
+    h = spark.createDataFrame([("2021-01-05", 1, 10)] * 2, "hire_datetime string, department_id bigint, job_id bigint")
+    j = spark.createDataFrame([(10, "VP")] * 50 + [(10, None)], "id bigint, job string")
+    d = spark.createDataFrame([(1, "Ops")] * 40, "id bigint, department string")
+    assert sorted(r.n for r in joined_month_counts(h, j, d).collect()) == [2 * 40, 2 * 40 * 50]
+    rows = [tuple(r) for r in reports.hires_by_quarter(h, j, d, 2021).collect()]
+    assert rows == [("Ops", None, 80, 0, 0, 0), ("Ops", "VP", 4000, 0, 0, 0)]
+
+
 def test_all_years_equals_each_year(spark, sample):
     h, j, d = sample
     all_years = reports.hires_by_quarter_all_years(h, j, d)
