@@ -34,6 +34,12 @@ def test_split_fields(spark, line, fields):
     assert one(spark, csv.split_fields(F.col("v")), line) == fields
 
 
+@pytest.mark.parametrize("line", ["", ",,", "1, NA,2.,|", "é,\n,", "a"])
+def test_records_without_quotes_are_cut_at_commas(spark, line):
+    for split in (csv.split_fields, csv.split_file_fields):
+        assert one(spark, split(F.col("v")), line) == line.split(",")
+
+
 def test_split_long_field_does_not_overflow(spark):
     long_name = "n" * 50_000
     got = one(spark, csv.split_fields(F.col("v")), f'1,"{long_name},{long_name}",2')
