Read the lines and records of an uploaded folder fewer times (upload_folder_csv)

Symptom: loading 3,000 uploaded files (0.03 GB) reads 14.74 million rows and writes 282 MB of shuffle.
Evidence: lines were placed in their files anew for every step, records were read a second time to number them, and each log and append read the records of all classes.
Fix: store the places of the splits and the effects of quotes once, number files of at most 2^20 lines in a single pass, and keep each class of checked records in a folder of its own.
Effect: at 1 GB of input CPU 1268 -> 1144 s, shuffle 2.78 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.69 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 538 -> 537 MB; at 6 GB of input CPU 5244 -> 4889 s, shuffle 16.71 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 25.07 -> 16.16 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 814 -> 805 MB; with hot keys, at 1 GB of input CPU 1267 -> 1371 s, shuffle 2.78 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.69 GB, longest task 24 -> 36 s, peak JVM execution memory of a task 538 -> 537 MB.

@@ -6,6 +6,9 @@ blocks of ``block_size`` line numbers: records are numbered inside their
 (file, block) group, which is bounded by ``block_size`` rows, and each
 block is offset by the record counts of the file's earlier blocks, a
 prefix sum over one small row per block.
+
+Most files fit into one block. Where that holds for all files, no offsets are
+needed, and the records are read and shuffled only once.
 """
 
 from __future__ import annotations
@@ -16,19 +19,33 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1 << 20
 
 
+def needed_block_size(files: DataFrame, lines: str, block_size: int) -> int | None:
+    """``block_size``, or None if no file has more lines than that.
+
+    ``lines`` names the column of ``files`` that counts the lines of each.
+    """
+    return None if files.where(F.col(lines) > block_size).isEmpty() else block_size
+
+
 def with_ordinal(
     records: DataFrame,
     file_col: str = "upload_id",
     order_col: str = "line_no",
     name: str = "ordinal",
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``name``: the record's 0-based rank by ``order_col`` within its file.
 
-    The block sizes are a grouped count, which Spark aggregates map-side:
+    Records without a file or place drop out. With ``block_size`` None, each
+    file is one block (see :func:`needed_block_size`).
+    Otherwise the block sizes are a grouped count, which Spark aggregates map-side:
     they cost a second read of the two key columns and a shuffle of one row
     per (task, block), while the records themselves are shuffled once.
     """
+    if block_size is None:
+        placed = records.where(F.col(file_col).isNotNull() & F.col(order_col).isNotNull())
+        in_file = Window.partitionBy(file_col).orderBy(order_col)
+        return placed.withColumn(name, (F.row_number().over(in_file) - 1).cast("bigint"))
     blocked = records.withColumn("_block", F.floor(F.col(order_col) / F.lit(block_size)))
     sizes = blocked.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_size"))
     earlier = (

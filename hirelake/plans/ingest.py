@@ -35,7 +35,7 @@ def load_uploads(
     work_dir: str,
     database: str | None = None,
     on_invalid: str = "reject_file",
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = DEFAULT_BLOCK_SIZE,
     split: Callable[[Column], Column] = split_fields,
 ) -> DataFrame:
     """Route, check and append the uploads; return one status row per upload.
@@ -44,6 +44,7 @@ def load_uploads(
     line_no, line. Every table a routed file targets must exist. Logs go
     below ``<work_dir>/logs``. The returned status is read back from
     ``<work_dir>/status``. ``split`` parts a record into its fields.
+    ``block_size`` is that of :func:`hirelake.operators.ordinals.with_ordinal`.
     """
     routed = uploads.route_files(files).filter(F.col("status") == "ok")
     # At most one row per table name.
@@ -52,8 +53,8 @@ def load_uploads(
     require_tables(spark, database, targets)
     work = work_dir.rstrip("/")
     records = uploads.checked_records(files, lines, block_size, split)
-    # One folder per target table: each append below reads only its own.
-    checked = materialize(records, f"{work}/records", partition_by="table_name")
+    # One folder per target table and class: each log and append below reads only its own.
+    checked = materialize(records, f"{work}/records", partition_by=("table_name", "class"))
     write_insert_errors(uploads.insert_errors(checked), f"{work}/logs")
     write_reject_lines(uploads.reject_lines(checked), f"{work}/logs")
     for table in targets:

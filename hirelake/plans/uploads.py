@@ -93,7 +93,7 @@ def row_ordinals(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
 def parse_records(
     files: DataFrame,
     lines: DataFrame,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = DEFAULT_BLOCK_SIZE,
     split: Callable[[Column], Column] = split_fields,
 ) -> DataFrame:
     """The records of every routable upload, fields as text.
@@ -161,7 +161,7 @@ def classify(records: DataFrame) -> DataFrame:
 def checked_records(
     files: DataFrame,
     lines: DataFrame,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    block_size: int | None = DEFAULT_BLOCK_SIZE,
     split: Callable[[Column], Column] = split_fields,
 ) -> DataFrame:
     """Parsed, normalized and classified records of every routable upload."""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hirelake.operators.ordinals import with_ordinal
+from hirelake.operators.ordinals import needed_block_size, with_ordinal
 from hirelake.plans import uploads
 from hirelake.schemas import UPLOAD_FILES, UPLOAD_LINES
 
@@ -109,6 +109,19 @@ def test_ordinal_ignores_gaps(spark):
     assert got == {(1, 3): 0, (1, 10): 1, (1, 400): 2, (2, 5): 0}
 
 
+def test_files_of_one_block_are_read_once(spark, scratch):
+    # Gaps, a file that comes twice, and rows without a file or place.
+    rows = [(1, 10), (1, 3), (1, 400), (2, 5), (3, 0), (3, 0), (None, 1), (4, None), (None, None)]
+    spark.createDataFrame(rows, "upload_id bigint, line_no bigint").write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    whole, blocked = with_ordinal(lines, block_size=None), with_ordinal(lines, block_size=4)
+    assert sorted(whole.collect()) == sorted(blocked.select(whole.columns).collect())
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for df in (whole, blocked)]
+    assert scans == [1, 2]
+    counts = spark.createDataFrame([(1, 4), (2, 3)], "upload_id bigint, n bigint")
+    assert [needed_block_size(counts, "n", size) for size in (3, 4)] == [3, None]
+
+
 def test_load_requires_only_targeted_tables(spark, scratch):
     import pytest
 
