Read each batch of the upload stream twice only (upload_stream)

Symptom: streaming 3,000 uploads (0.06 GB) reads 14.63 million rows and writes 241 MB of shuffle.
Evidence: every use of a micro-batch opens its files anew, for the list of uploads as well as for their lines, and each log and append read the records of all classes.
Fix: store the list of uploads of a batch with their line counts, number the lines in a single pass where they fit one block, and keep each class of checked records in a folder of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 916 s, shuffle 1.89 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.21 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 304 -> 268 MB; at 6 GB of input CPU 3432 -> 3180 s, shuffle 11.42 -> 11.09 GB, spill 0.00 -> 0.00 GB, read 25.83 -> 13.11 GB, longest task 44 -> 54 s, peak JVM execution memory of a task 888 -> 805 MB; with hot keys, at 1 GB of input CPU 1143 -> 881 s, shuffle 2.39 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.21 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 219 -> 268 MB.

@@ -11,6 +11,7 @@ Each micro-batch runs exactly the checks of the batch load
 (``hirelake.plans.uploads``) and writes its outputs below the target
 folder, into new folders ``batch_id=<n>/attempt=<id>``:
 
+* ``files/``: one row per upload of the batch;
 * ``records/``: the checked records of the batch;
 * ``appends/<table>/``: the rows the batch inserts into each table;
 * ``logs/``: insert errors and reject lines, laid out as the batch load's;
@@ -36,13 +37,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE
+from hirelake.operators.ordinals import DEFAULT_BLOCK_SIZE, needed_block_size
 from hirelake.plans import uploads
 from hirelake.plans.ingest import require_tables
 from hirelake.schemas import STORED_TABLES, TABLE_NAMES, UPLOAD_RECORDS
 from hirelake.sources.files import number_lines, raw_line_columns, stitch_records
 from hirelake.sources.filesystem import hadoop_path
 from hirelake.sources.logs import write_insert_errors, write_reject_lines
+from hirelake.sources.staging import materialize
 from hirelake.sources.tables import read_table, replace_table, table_location
 
 STATUS = T.StructType(
@@ -74,12 +76,14 @@ def process_batch(
     # A letter first, so partition discovery always reads the id as text.
     attempt = f"a{uuid.uuid4().hex}"
     part = f"batch_id={batch_id}/attempt={attempt}"
-    files = batch.select("upload_id", "file_name", "received_at").dropDuplicates(["upload_id"])
+    # Each use of the batch reads its files anew, so it is read once for the uploads and once for their lines.
+    first = [F.first(c).alias(c) for c in ("file_name", "received_at")]
+    files = batch.groupBy("upload_id").agg(*first, (F.max("line_no") + 1).alias("lines"))
+    files = materialize(files, f"{target}/files/{part}")
     lines = batch.select("upload_id", "line_no", "line").where("line_no is not null or line is not null")
-    records_dir = f"{target}/records/{part}"
-    records = uploads.checked_records(files, lines, block_size)
-    records.write.partitionBy("table_name").parquet(records_dir)
-    checked = spark.read.schema(records.schema).parquet(records_dir).select(*records.columns)
+    records = uploads.checked_records(files, lines, needed_block_size(files, "lines", block_size))
+    # One folder per target table and class: each log and append below reads only its own.
+    checked = materialize(records, f"{target}/records/{part}", partition_by=("table_name", "class"))
     write_insert_errors(uploads.insert_errors(checked), f"{target}/logs/{part}")
     write_reject_lines(uploads.reject_lines(checked), f"{target}/logs/{part}")
     for table in TABLE_NAMES:

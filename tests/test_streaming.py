@@ -119,6 +119,29 @@ def test_streamed_rows_fold_into_the_tables_once(spark, scratch, monkeypatch):
     assert names() == ["Ann", "Ann", "Bo", "Bo", "Cy"]
 
 
+def test_a_batch_is_read_twice_only(spark, scratch):
+    # Made-up uploads: one without lines, one with a line that comes twice.
+    rows = [tuple(r) for r in records(spark, [1, 2, 3, 4]).collect()]
+    rows += [rows[-1], (7, "jobs.csv", T0, None, None)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    found = []
+    for block_size in (2, 1 << 20):
+        reads.value = 0
+        batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(read), UPLOAD_RECORDS)
+        stream.process_batch(batch, 0, f"{scratch}/{block_size}", "skip_rows", block_size)
+        found.append(sorted(stream.status_rows(spark, f"{scratch}/{block_size}").collect()))
+    # Once for the uploads and once for their lines.
+    assert reads.value == 2 * len(rows)
+    assert found[0] == found[1] and len(found[0]) == 5
+    assert tuple(found[0][3]) == (4, "hired_employees.csv", "hired_employees", "ok", 3, 2, 0, 1)
+    assert tuple(found[0][4]) == (7, "jobs.csv", "jobs", "ok", 0, 0, 0, 0)
+
+
 def test_stream_of_csv_files_equals_batch_of_the_folder(spark, scratch):
     import os
 
