Count the n-grams of few texts at a time (op7_languages)

Symptom: identifying the languages of 0.51 GB of documents takes 185 CPU seconds a GB, 144 of them in Python.
Evidence: a profile puts nearly all of it in counting n-grams, which went over count tables of 500 texts four times and copied every array to leave out n-grams across two texts.
Fix: count 16 texts at a time, so that their tables stay in the processor's cache, look up hashed letters, and let n-grams across two texts fall into a spare cell.
Effect: at 0.6 GB of input CPU 316 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1839 -> 760 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 201 -> 203 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,37 +29,51 @@ UNKNOWN = "und"
 #: Labelled texts per language, about, that the models are fitted on.
 SAMPLE = 800
 FEATURES = 4096
+#: Texts counted together: few, so that their counts stay in a processor's cache.
+_AT_ONCE = 16
 
 _FOLD = np.full(256, 32, np.uint64)
 _FOLD[128:] = np.arange(128, 256)
 _FOLD[65:91] = _FOLD[97:123] = np.arange(97, 123)
+_HASHED = _FOLD * np.uint64(0x9E3779B97F4A7C15)
 
 
 def family(language: str) -> str:
     return next((name for name, members in FAMILIES.items() if language in members), language)
 
 
+def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row for each text ``data[offsets[i]:offsets[i + 1]]``: how many of its n-grams fall into each bucket."""
+    rows, lengths = len(offsets) - 1, np.diff(offsets)
+    own = _HASHED[data]
+    row = np.repeat(np.arange(rows, dtype=np.uint64) * np.uint64(FEATURES), lengths)
+    gram = np.zeros(len(data), np.uint64)
+    total = np.zeros(rows * FEATURES + 1, np.int64)
+    for size in range(4):
+        gram *= np.uint64(257)
+        gram[size:] += own[: len(own) - size]
+        cell = gram >> np.uint64(52)
+        cell += row
+        for k in range(size):  # an n-gram that would begin before its text counts in a cell of no row
+            cell[offsets[:-1][lengths > k] + k] = rows * FEATURES
+        total += np.bincount(cell.view(np.int64), minlength=len(total))
+    return total[:-1].reshape(rows, FEATURES)
+
+
 def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, matrix) for slices of a text column: square roots of n-gram shares, of length 1.
 
     The n-grams are of one to four bytes, letters lower-cased and all but letters read as blanks.
     """
     for start, end, data, offsets in slices(texts):
-        folded = _FOLD[data]
         for low in range(0, end - start, 500):
             ends = offsets[low : low + 501]
-            part = folded[ends[0] : ends[-1]]
-            rows = len(ends) - 1
-            at = np.repeat(np.arange(rows) * FEATURES, np.diff(ends))
-            total = np.zeros(rows * FEATURES)
-            gram = np.zeros(len(part), np.uint64)
-            for size in range(4):
-                gram[size:] = gram[size:] * np.uint64(257) + part[: len(part) - size]
-                bucket = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
-                whole = at[size:] == at[: len(at) - size]
-                total += np.bincount((at + bucket.astype(np.int64))[size:][whole], minlength=len(total))
-            matrix = np.sqrt(total.reshape(rows, FEATURES))
-            yield start + low, matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+            matrix = np.empty((len(ends) - 1, FEATURES))
+            for at in range(0, len(matrix), _AT_ONCE):
+                own = ends[at : at + _AT_ONCE + 1]
+                roots = np.sqrt(_counts(data[own[0] : own[-1]], own - own[0]))
+                matrix[at : at + _AT_ONCE] = roots / np.maximum(np.linalg.norm(roots, axis=1, keepdims=True), 1e-9)
+            yield start + low, matrix
 
 
 def fit_machine(x: np.ndarray, positive: np.ndarray) -> np.ndarray:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 
-from hirelake.llm.languages import family, features, identify_languages, identify_languages_table
+from hirelake.llm.languages import FEATURES, family, features, identify_languages, identify_languages_table
 from tests.llm.samples import odd_documents
 
 
@@ -29,6 +30,30 @@ def test_features_do_not_depend_on_neighbours():
     assert np.allclose(together, alone)
 
 
+def test_features_are_shares_of_ngrams():
+    texts = ["Der Hund!", None, "", "a", "ab", "abc", "caf\u00e9 12", "abcd " * 300] * 5
+    found = np.vstack([m for _, m in features(pa.array(texts))])
+    assert len(found) == len(texts)
+    for text, row in zip(texts, found, strict=True):
+        folded = [c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in (text or "").encode()]
+        counts = np.zeros(FEATURES)
+        for size in range(1, 5):
+            for i in range(len(folded) - size + 1):
+                gram = sum(c * 257**k for k, c in enumerate(folded[i : i + size]))
+                counts[gram * 0x9E3779B97F4A7C15 % 2**64 >> 52] += 1
+        assert np.allclose(row, np.sqrt(counts / max(1, counts.sum())))
+
+
+def test_features_take_little_memory():
+    texts = pa.array(["le chien et le chat " * 100] * 500)
+    tracemalloc.start()
+    rows = sum(len(matrix) for _, matrix in features(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A matrix of 500 rows takes 16 MB.
+    assert rows == 500 and peak < 40e6
+
+
 def test_unlisted_languages_are_families():
     assert family("de") == family("en") != family("fr") and family("eu") == "eu"
 
